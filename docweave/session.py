@@ -66,3 +66,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one job's state."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` once to the checkpoint folder and read it back.
+
+    Used for parsed intermediate tables that several branches of a job read, so
+    the parse runs once; the written copy survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
