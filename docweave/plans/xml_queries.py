@@ -1,17 +1,101 @@
-"""Jobs over XML uploads (filled in with the XML node table)."""
+"""Jobs over XML uploads (``raw_docs`` rows with an ``.xml`` path) in a folder.
+
+XML uploads are parsed once per session and folder into the element table
+(:mod:`docweave.sources.xml_nodes`), written to the checkpoint folder, and
+shared by every job that reads them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docweave.operators import ocel_xml, xml_tables
+from docweave.session import materialize, prepare
+from docweave.sources import documents
+from docweave.sources.xml_nodes import xml_nodes
+
+_NODE_CACHE: dict[tuple[str, str], DataFrame] = {}
+
+
+def element_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Element table of the XML-format uploads of a folder, materialized once per session."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _NODE_CACHE:
+        prepare(spark)
+        docs = documents.of_format(documents.read_uploads(spark, folder), "xml")
+        _NODE_CACHE[key] = materialize(xml_nodes(docs))
+    return _NODE_CACHE[key]
+
+
+def xml_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return xml_tables.scan_report(element_nodes(spark, folder))
+
+
+def xml_node_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return xml_tables.node_ids(element_nodes(spark, folder))
+
+
+def xml_table_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return xml_tables.table_paths(element_nodes(spark, folder))
+
+
+def xml_table_names(spark: SparkSession, folder: str) -> DataFrame:
+    nodes = element_nodes(spark, folder)
+    return xml_tables.table_names_frame(spark, xml_tables.table_set(nodes))
+
+
+def xml_parent_keys(spark: SparkSession, folder: str) -> DataFrame:
+    nodes = element_nodes(spark, folder)
+    return xml_tables.parent_keys(nodes, xml_tables.table_set(nodes))
+
+
+def xml_deep_text(spark: SparkSession, folder: str) -> DataFrame:
+    nodes = element_nodes(spark, folder)
+    return xml_tables.deep_text(nodes, xml_tables.table_set(nodes))
 
-from docweave.operators import ocel_json
+
+def xml_rows(spark: SparkSession, folder: str) -> DataFrame:
+    nodes = element_nodes(spark, folder)
+    return xml_tables.cells(nodes, xml_tables.table_set(nodes)).drop("cpos")
+
+
+def xml_schema(spark: SparkSession, folder: str) -> DataFrame:
+    nodes = element_nodes(spark, folder)
+    return xml_tables.schema(nodes, xml_tables.table_set(nodes))
+
+
+def xml_table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    nodes = element_nodes(spark, folder)
+    return xml_tables.catalog(nodes, xml_tables.table_set(nodes))
+
+
+def ocel_detect_xml(spark: SparkSession, folder: str) -> DataFrame:
+    return xml_tables.is_log_report(element_nodes(spark, folder))
+
+
+def ocel_xml_events(spark: SparkSession, folder: str) -> DataFrame:
+    return ocel_xml.events(element_nodes(spark, folder))
+
+
+def ocel_xml_objects(spark: SparkSession, folder: str) -> DataFrame:
+    return ocel_xml.objects(element_nodes(spark, folder))
+
+
+def ocel_xml_links(spark: SparkSession, folder: str) -> DataFrame:
+    return ocel_xml.links(element_nodes(spark, folder))
 
 
 def xml_logs(spark: SparkSession, folder: str):
     from docweave.plans.document_queries import LogDocuments
 
-    empty_events = spark.createDataFrame([], f"doc_id bigint, ord int, ocel_id string, ocel_type string, time string, attrs {ocel_json.EVENT_ATTR_TYPE}")
-    empty_objects = spark.createDataFrame([], f"doc_id bigint, ord int, ocel_id string, ocel_type string, attrs {ocel_json.OBJECT_ATTR_TYPE}")
-    empty_links = spark.createDataFrame([], "doc_id bigint, link_kind string, source_id string, target_id string, qualifier string")
-    empty_decl = spark.createDataFrame([], "doc_id bigint, kind string, tpos int, ocel_type string, decls array<struct<attr:string,decl:string,apos:int>>")
-    return LogDocuments(empty_events, empty_objects, empty_links, empty_decl)
+    nodes = element_nodes(spark, folder)
+    return LogDocuments(ocel_xml.events(nodes), ocel_xml.objects(nodes), ocel_xml.links(nodes),
+                        ocel_xml.declared_types(nodes))
+
+
+def convert_xml_logs_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per relational table of each XML log document."""
+    from docweave.plans.document_queries import _relational_counts
+
+    return _relational_counts(xml_logs(spark, folder))
