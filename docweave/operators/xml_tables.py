@@ -286,3 +286,29 @@ def catalog(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
         "doc_id", "table_name", F.col("row_count").cast("long"),
         F.transform("_c", lambda x: F.struct(x["column_name"].alias("name"), x["col_type"].alias("type"))).alias("columns"),
     )
+
+
+def table_paths_per_document(nodes: DataFrame) -> DataFrame:
+    """Tables judged within each document alone: ``doc_id, table_name, n_rows``.
+
+    The same path and naming rules as for a document set, evaluated per document
+    with window functions (so no per-document result reaches the driver).
+    """
+    g = generic(nodes)
+    repeated = g.filter(F.col("depth") >= 2).groupBy("doc_id", "parent_id", "path").count().filter(
+        F.col("count") > 1
+    ).select("doc_id", "path")
+    root_children = g.filter(F.col("depth") == 2).select("doc_id", "path")
+    paths = repeated.unionByName(root_children).distinct()
+    counts = g.groupBy("doc_id", "path").agg(F.count(F.lit(1)).alias("n_rows"))
+    order = [F.size("path"), F.array_join("path", "/")]
+    last = F.element_at("path", -1)
+    first_name = F.when(
+        F.row_number().over(Window.partitionBy("doc_id", last).orderBy(*order)) == 1, last
+    ).otherwise(F.array_join(F.slice("path", 2, F.size("path") - 1), "_"))
+    named = paths.withColumn("name0", first_name)
+    rank = F.row_number().over(Window.partitionBy("doc_id", F.lower("name0")).orderBy(*order))
+    named = named.withColumn(
+        "table_name", F.when(rank == 1, F.col("name0")).otherwise(F.concat("name0", F.lit("_"), rank.cast("string")))
+    )
+    return named.join(counts, ["doc_id", "path"]).select("doc_id", "table_name", F.col("n_rows").cast("long"))

@@ -50,6 +50,20 @@ def ocel_detect_json(spark: SparkSession, folder: str) -> DataFrame:
     return json_tables.is_log_report(document_nodes(spark, folder))
 
 
+def ocel_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per JSON or XML upload: is it an object-centric event log (routes it to log conversion)."""
+    from docweave.plans import xml_queries
+
+    return ocel_detect_json(spark, folder).unionByName(xml_queries.ocel_detect_xml(spark, folder))
+
+
+def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Generic JSON and XML tables per upload: row count and typed column list."""
+    from docweave.plans import xml_queries
+
+    return json_table_catalog(spark, folder).unionByName(xml_queries.xml_table_catalog(spark, folder))
+
+
 # --- generic JSON tables -----------------------------------------------------------
 
 def json_split_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,12 +164,29 @@ class LogDocuments:
         return ocel_model.type_maps(self.schema())
 
 
+_LOG_CACHE: dict[tuple[str, str, str], LogDocuments] = {}
+
+
+def materialized_logs(spark: SparkSession, key: tuple, build) -> LogDocuments:
+    """Record frames written once per session and input, then shared by every job."""
+    full_key = (spark.sparkContext.applicationId,) + key
+    if full_key not in _LOG_CACHE:
+        logs = build()
+        _LOG_CACHE[full_key] = LogDocuments(
+            materialize(logs.events), materialize(logs.objects), materialize(logs.links),
+            materialize(logs.declarations),
+        )
+    return _LOG_CACHE[full_key]
+
+
 def json_logs(spark: SparkSession, folder: str) -> LogDocuments:
-    nodes = document_nodes(spark, folder)
-    return LogDocuments(
-        ocel_json.events(nodes), ocel_json.objects(nodes),
-        ocel_json.links(nodes).drop("_ord", "link_pos"), ocel_json.declared_types(nodes),
-    )
+    def build():
+        nodes = document_nodes(spark, folder)
+        return LogDocuments(
+            ocel_json.events(nodes), ocel_json.objects(nodes),
+            ocel_json.links(nodes).drop("_ord", "link_pos"), ocel_json.declared_types(nodes),
+        )
+    return materialized_logs(spark, (folder, "json"), build)
 
 
 def all_logs(spark: SparkSession, folder: str) -> LogDocuments:
@@ -218,9 +249,11 @@ def _relational_counts(logs: LogDocuments) -> DataFrame:
     return ocel_model.written_counts(core, logs.links, maps, None, object_rows, logs.events, schema)
 
 
-def convert_json_logs_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per relational table of each JSON log document."""
-    return _relational_counts(json_logs(spark, folder))
+def convert_json_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Convert JSON log uploads to the relational and flat layouts; rows per relational table."""
+    from docweave.plans import convert
+
+    return convert.convert_log_documents(spark, json_logs(spark, folder), target, label="raw")
 
 
 def merge_keyed(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,3 +357,16 @@ def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", json_pointer(F.col("path"), F.col("idx")).alias("pointer"), F.col("text").alias("raw"),
         times.normalize_timestamp(F.col("text")).alias("normalized"),
     )
+
+
+def flat_from_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build and write the five flat tables from JSON and XML log uploads; report them."""
+    import uuid
+
+    from docweave.plans import convert
+    from docweave.session import scratch_path
+    from docweave.sinks import write_tables
+
+    tables = convert.flat_from_log_documents(all_logs(spark, folder), label="raw")
+    target = target or scratch_path(spark, f"flat-docs-{uuid.uuid4().hex}")
+    return write_tables(spark, tables, target, mode="overwrite")

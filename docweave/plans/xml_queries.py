@@ -87,15 +87,17 @@ def ocel_xml_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xml_logs(spark: SparkSession, folder: str):
-    from docweave.plans.document_queries import LogDocuments
+    from docweave.plans.document_queries import LogDocuments, materialized_logs
 
-    nodes = element_nodes(spark, folder)
-    return LogDocuments(ocel_xml.events(nodes), ocel_xml.objects(nodes), ocel_xml.links(nodes),
-                        ocel_xml.declared_types(nodes))
+    def build():
+        nodes = element_nodes(spark, folder)
+        return LogDocuments(ocel_xml.events(nodes), ocel_xml.objects(nodes), ocel_xml.links(nodes),
+                            ocel_xml.declared_types(nodes))
+    return materialized_logs(spark, (folder, "xml"), build)
 
 
-def convert_xml_logs_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per relational table of each XML log document."""
-    from docweave.plans.document_queries import _relational_counts
+def convert_xml_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Convert XML log uploads to the flat and relational layouts; rows per relational table."""
+    from docweave.plans import convert
 
-    return _relational_counts(xml_logs(spark, folder))
+    return convert.convert_log_documents(spark, xml_logs(spark, folder), target, label="raw")
