@@ -36,6 +36,7 @@ A member name repeated in one object keeps its last value at its first position.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -111,11 +112,21 @@ def scalar_text(value) -> str | None:
     return None
 
 
+_NEEDS_ESCAPE = re.compile(r'["\\\x00-\x1f\x7f\u2028\u2029]')
+
+
+def _quote(text: str) -> str:
+    """Compact JSON string literal (non-ASCII kept as is)."""
+    if _NEEDS_ESCAPE.search(text) is None:
+        return '"' + text + '"'
+    return json.dumps(text, ensure_ascii=False)
+
+
 def _scalar_json(value) -> str:
     if isinstance(value, (_Int, _Float)):
         return str.__str__(value)
     if isinstance(value, str):
-        return json.dumps(str(value), ensure_ascii=False)
+        return _quote(str(value))
     if isinstance(value, bool):
         return "true" if value else "false"
     return "null"
@@ -133,62 +144,97 @@ def document_shape(root) -> str:
     return "single"
 
 
-def document_nodes(doc_id: int, content: str | None) -> list[tuple]:
-    """All node rows of one document, in pre-order."""
+_COLUMNS = [f.name for f in _ARROW_SCHEMA]
+
+
+def _empty_columns() -> dict[str, list]:
+    return {name: [] for name in _COLUMNS}
+
+
+def document_nodes(doc_id: int, content: str | None, out: dict[str, list] | None = None) -> dict[str, list]:
+    """Append all node rows of one document, in pre-order, to column lists ``out``."""
+    out = out if out is not None else _empty_columns()
     try:
         if content is None:
             raise ValueError("no content")
         root = parse_document(content)
     except (ValueError, RecursionError):
-        return [(doc_id, "invalid", None, None, 0, None, None, None, None, None, None, None, None, None, None)]
+        for name in _COLUMNS:
+            out[name].append(None)
+        out["doc_id"][-1] = doc_id
+        out["shape"][-1] = "invalid"
+        out["depth"][-1] = 0
+        return out
     shape = document_shape(root)
-    rows: list[list] = []
+    base = len(out["doc_id"])
+    c_doc, c_shape, c_node, c_parent = out["doc_id"], out["shape"], out["node_id"], out["parent_id"]
+    c_depth, c_pos, c_key, c_kind = out["depth"], out["pos"], out["key"], out["kind"]
+    c_text, c_json, c_n, c_path = out["text"], out["json"], out["n_children"], out["path"]
+    c_idx, c_anc, c_first = out["idx"], out["anc"], out["first_kind"]
 
     def walk(value, parent_id, depth, pos, key, path, idx, anc, first_kind):
-        node_id = len(rows) + 1
+        row = len(c_doc)
+        node_id = row - base + 1
         kind = kind_of(value)
-        anc = anc + [node_id]
-        row = [doc_id, shape, node_id, parent_id, depth, pos, key, kind, None, None, 0, path, idx, anc, first_kind]
-        rows.append(row)
+        anc = anc + (node_id,)
+        c_doc.append(doc_id)
+        c_shape.append(shape)
+        c_node.append(node_id)
+        c_parent.append(parent_id)
+        c_depth.append(depth)
+        c_pos.append(pos)
+        c_key.append(key)
+        c_kind.append(kind)
+        c_text.append(None)
+        c_json.append(None)
+        c_n.append(0)
+        c_path.append(path)
+        c_idx.append(idx)
+        c_anc.append(anc)
+        c_first.append(first_kind)
         if kind == "object":
-            parts = []
-            for i, (k, v) in enumerate(value.items()):
-                child = walk(v, node_id, depth + 1, i, k, path + [k], idx + [i], anc, None)
-                parts.append(json.dumps(k, ensure_ascii=False) + ":" + child)
-            row[10] = len(value)
+            parts = [
+                _quote(k) + ":" + walk(v, node_id, depth + 1, i, k, path + (k,), idx + (i,), anc, None)
+                for i, (k, v) in enumerate(value.items())
+            ]
+            c_n[row] = len(value)
             text_json = "{" + ",".join(parts) + "}"
         elif kind == "array":
             lead = kind_of(value[0]) if value else None
             parts = [
-                walk(v, node_id, depth + 1, i, None, path + [None], idx + [i], anc, lead) for i, v in enumerate(value)
+                walk(v, node_id, depth + 1, i, None, path + (None,), idx + (i,), anc, lead)
+                for i, v in enumerate(value)
             ]
-            row[10] = len(value)
+            c_n[row] = len(value)
             text_json = "[" + ",".join(parts) + "]"
         else:
-            row[8] = scalar_text(value)
+            c_text[row] = scalar_text(value)
             text_json = _scalar_json(value)
         if not (depth == 0 and shape in ("log", "tables")):
-            row[9] = text_json
+            c_json[row] = text_json
         return text_json
 
-    walk(root, None, 0, None, None, [], [], [], None)
-    return [tuple(r) for r in rows]
+    walk(root, None, 0, None, None, (), (), (), None)
+    return out
+
+
+def _to_batch(columns: dict[str, list]) -> pa.RecordBatch:
+    arrays = [pa.array(columns[f.name], type=f.type) for f in _ARROW_SCHEMA]
+    return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
 
 def _nodes_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buffer: list[tuple] = []
+    out = _empty_columns()
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
         contents = batch.column("content").to_pylist()
         for doc_id, content in zip(ids, contents):
-            buffer.extend(document_nodes(doc_id, content))
-            if len(buffer) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(_ARROW_SCHEMA.names, r)) for r in buffer], schema=_ARROW_SCHEMA
-                )
-                buffer = []
-    if buffer:
-        yield pa.RecordBatch.from_pylist([dict(zip(_ARROW_SCHEMA.names, r)) for r in buffer], schema=_ARROW_SCHEMA)
+            document_nodes(doc_id, content, out)
+            if len(out["doc_id"]) >= _BATCH_ROWS:
+                yield _to_batch(out)
+                out = _empty_columns()
+    if out["doc_id"]:
+        yield _to_batch(out)
 
 
 def json_nodes(docs: DataFrame) -> DataFrame:
