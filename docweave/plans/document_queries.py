@@ -301,7 +301,9 @@ def attribute_candidates(nodes: DataFrame, names: list[str]) -> DataFrame:
     of each object element when that value is an array), and ``value`` members of
     objects whose ``name`` member is one of ``names``."""
     parsed = nodes.filter(F.col("shape") != "invalid")
-    direct = parsed.filter(F.col("key").isin(*names))
+    # a named member's value is a candidate itself unless it is an array, whose
+    # object elements' value members are the candidates instead
+    direct = parsed.filter(F.col("key").isin(*names) & (F.col("kind") != "array"))
     in_array = parsed.filter(
         (F.col("key") == "value")
         & F.element_at("path", -2).isNull()

@@ -7,6 +7,7 @@ All time arithmetic is done in UTC, and the jobs expect adaptive query execution
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -22,14 +23,43 @@ SESSION_DEFAULTS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs depend on and return the session."""
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable by Python workers (their tasks call into it).
+
+    When the checkpoint folder is on the local file system (local runs, tests), a
+    zip of the package is written there once per application and added with
+    ``addPyFile``.  On a cluster the package is shipped by the deployment
+    (``--py-files`` or an installed wheel).
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    base = checkpoint_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    base = base[len("file:"):] if base.startswith("file:") else base
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.join(base, f"package-{app}")
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(folder, "docweave"), "zip", root_dir=os.path.dirname(package_dir), base_dir="docweave"
+    )
+    spark.sparkContext.addPyFile(archive)
+
+
 def local_session(app_name: str = "docweave", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC)."""
     builder = (

@@ -103,3 +103,24 @@ def test_split_tables_match_brute_force_on_uploads(spark, data_root):
             expected[(r["doc_id"], name)] = n
     got = {(r["doc_id"], r["table_name"]): r["n_rows"] for r in json_tables.split_tables(json_nodes(docs)).collect()}
     assert got == expected
+
+
+def test_attribute_candidates_and_pointers(spark):
+    from docweave.plans.document_queries import BOOLEAN_ATTRIBUTES, attribute_candidates
+    from docweave.functions import coerce
+    from pyspark.sql import functions as F
+
+    # made-up document: a nested flag, a flag given as a change list, a name/value
+    # pair, and member names that need pointer escaping
+    doc = ('{"a": {"vip": "Yes"}, "paid": [{"value": "TRUE"}, 3, {"value": null}], '
+           '"attrs": [{"name": "express", "value": 1}], "x/y~z": {"vip": [1]}}')
+    nodes = json_nodes(uploads(spark, [(1, "c.json", doc)]))
+    c = attribute_candidates(nodes, BOOLEAN_ATTRIBUTES)
+    got = {r["pointer"]: (r["raw"], r["result"]) for r in c.select(
+        "pointer", "raw", coerce.coerce_boolean(F.col("value"), F.col("kind")).alias("result")).collect()}
+    assert got == {
+        "/a/vip": ('"Yes"', True),
+        "/paid/0/value": ('"TRUE"', False),
+        "/paid/2/value": ("null", None),
+        "/attrs/0/value": ("1", True),
+    }
