@@ -79,8 +79,12 @@ def file_stem(path: Column) -> Column:
 
 
 def file_format(path: Column) -> Column:
-    """Format decided by the lower-cased extension of the path's last component."""
-    last = F.lower(F.regexp_extract(path, r"([^/]*)$", 1))
+    """Format decided by the lower-cased extension of the path's last component.
+
+    Leading dots of a name do not start an extension (``.json`` has none,
+    ``.notes.json`` has ``.json``).
+    """
+    last = F.lower(F.regexp_replace(F.regexp_extract(path, r"([^/]*)$", 1), r"^\.+", ""))
     ext = F.regexp_extract(last, r"\.([^.]*)$", 1)
     return (
         F.when(ext == "json", "json")

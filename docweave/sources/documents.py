@@ -47,3 +47,23 @@ def source_manifest(uploads: DataFrame, archives: DataFrame) -> DataFrame:
     )
     both = docs.unionByName(zips).withColumn("format", file_format(F.col("path")))
     return both.withColumn("error", F.when(F.col("format") == "unknown", F.lit("unsupported format")))
+
+
+# Reference SQL (DuckDB dialect) for the manifest over the tables raw_docs and archives.
+SOURCE_MANIFEST_SQL = r"""
+WITH s AS (
+  SELECT 'doc' AS source_kind, doc_id AS source_id, path, CAST(strlen(content) AS BIGINT) AS size_bytes FROM raw_docs
+  UNION ALL
+  SELECT 'archive', archive_id, path, CAST(octet_length(content) AS BIGINT) FROM archives
+), e AS (
+  SELECT *, regexp_extract(lower(regexp_replace(regexp_extract(path, '([^/]*)$', 1), '^\.+', '')),
+                            '\.([^.]*)$', 1) AS ext FROM s
+), f AS (
+  SELECT *, CASE WHEN ext = 'json' THEN 'json' WHEN ext = 'xml' THEN 'xml' WHEN ext = 'zip' THEN 'zip'
+                 WHEN ext IN ('sqlite', 'sqlite3', 'db') THEN 'sqlite' ELSE 'unknown' END AS format
+  FROM e
+)
+SELECT source_kind, source_id, path, size_bytes, format,
+       CASE WHEN format = 'unknown' THEN 'unsupported format' END AS error
+FROM f
+"""

@@ -30,3 +30,12 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder_name, name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_source_manifest_matches_reference_sql(spark, data_root, folder_name):
+    from docweave.plans import document_queries
+    from docweave.sources.documents import SOURCE_MANIFEST_SQL
+
+    folder = f"{data_root}/{folder_name}"
+    assert_same(document_queries.source_manifest(spark, folder), folder, SOURCE_MANIFEST_SQL)
