@@ -120,7 +120,7 @@ def _mapped_records(db: LogDatabase, kind: str, label: str) -> DataFrame:
     lookup = _map_lookup(pairs)
     if lookup is None:
         return _empty(core.sparkSession, "ocel_id string, label string")
-    suffix = F.element_at(lookup, F.col("ocel_type"))
+    suffix = F.try_element_at(lookup, F.col("ocel_type"))
     chosen = F.col("ocel_type") if label == "raw" else suffix
     rows = core.filter((F.col("ocel_id") != "") & F.col("ocel_type").isNotNull() & suffix.isNotNull())
     return rows.groupBy("ocel_id").agg(F.min(chosen).alias("label"))
