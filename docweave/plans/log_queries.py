@@ -295,3 +295,54 @@ WITH cols AS (
 SELECT kind, list(column_name ORDER BY column_name) AS attrs FROM cols
 WHERE column_name NOT IN ('ocel_id', 'ocel_time', 'ocel_changed_field') GROUP BY kind
 """
+
+_KEY_RULES = """
+  SELECT '{t}' AS table_name, 'key_null' AS rule, count(*) FILTER (WHERE {nulls}) AS violations FROM {src}
+  UNION ALL
+  SELECT '{t}', 'key_repeat', coalesce(sum(c) FILTER (WHERE c > 1), 0) FROM (SELECT count(*) AS c FROM {src} GROUP BY {keys})
+"""
+
+
+def _key_rules(table: str, src: str, keys: list[str]) -> str:
+    nulls = " OR ".join(f"{k} IS NULL OR CAST({k} AS VARCHAR) = ''" for k in keys)
+    return _KEY_RULES.format(t=table, nulls=nulls, src=src, keys=", ".join(keys))
+
+
+FLAT_CONSTRAINTS_SQL = f"""
+WITH u AS ({EVENT_UNION_SQL_BODY}),
+ut AS (SELECT ocel_id, {usable_micros_sql('ocel_time')} AS us FROM u),
+state AS (SELECT ocel_id, bool_or(us IS NOT NULL) AS usable FROM ut GROUP BY ocel_id),
+me AS (SELECT e.ocel_id FROM log_event e JOIN log_event_map_type m ON e.ocel_type = m.ocel_type),
+ev AS (SELECT me.ocel_id FROM me JOIN (SELECT DISTINCT ocel_id FROM ut WHERE us IS NOT NULL) l ON me.ocel_id = l.ocel_id),
+ob AS (SELECT o.ocel_id FROM log_object o JOIN log_object_map_type m ON o.ocel_type = m.ocel_type),
+eo AS (SELECT ocel_event_id, ocel_object_id FROM log_event_object),
+oo AS (SELECT ocel_source_id, ocel_target_id FROM log_object_object),
+hist AS (
+  SELECT ocel_id, coalesce(CAST(floor(({usable_micros_sql('ocel_time')}) / 1000000.0) AS BIGINT), 0) AS timestamp_unix
+  FROM log_object_order
+  WHERE note IS NOT NULL OR price IS NOT NULL OR priority IS NOT NULL OR status IS NOT NULL
+)
+{_key_rules('events', 'ev', ['ocel_id'])}
+UNION ALL
+SELECT 'events', 'no_usable_time', count(*) FROM me JOIN state s ON me.ocel_id = s.ocel_id WHERE NOT s.usable
+UNION ALL
+{_key_rules('objects', 'ob', ['ocel_id'])}
+UNION ALL
+{_key_rules('event_object', 'eo', ['ocel_event_id', 'ocel_object_id'])}
+UNION ALL
+{_key_rules('object_relations', 'oo', ['ocel_source_id', 'ocel_target_id'])}
+UNION ALL
+{_key_rules('object_attribute_history', 'hist', ['ocel_id', 'timestamp_unix'])}
+"""
+
+TABLE_WRITE_SQL = f"""
+SELECT 'events' AS table_name, count(*) AS row_count,
+       ['event_id', 'activity', 'timestamp_unix', 'amount', 'carrier', 'channel', 'currency', 'tracking_code',
+        'weight_kg'] AS column_names FROM ({FLAT_EVENTS_SQL})
+UNION ALL SELECT 'objects', count(*), ['obj_id', 'obj_type', 'note', 'price', 'priority', 'status'] FROM ({FLAT_OBJECTS_SQL})
+UNION ALL SELECT 'event_object', count(*), ['event_id', 'obj_id', 'qualifier'] FROM ({FLAT_EVENT_OBJECT_SQL})
+UNION ALL SELECT 'object_relations', count(*), ['source_obj_id', 'target_obj_id', 'qualifier']
+          FROM ({FLAT_OBJECT_RELATIONS_SQL})
+UNION ALL SELECT 'object_attribute_history', count(*), ['obj_id', 'timestamp_unix', 'note', 'price', 'priority', 'status']
+          FROM ({FLAT_ATTR_HISTORY_SQL})
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("event_epoch", q.event_epoch, q.EVENT_EPOCH_SQL),
     ("history_epoch", q.history_epoch, q.HISTORY_EPOCH_SQL),
     ("ocel_sqlite_attrs", q.ocel_sqlite_attrs, q.OCEL_SQLITE_ATTRS_SQL),
+    ("flat_constraints", q.flat_constraints, q.FLAT_CONSTRAINTS_SQL),
+    ("table_write", q.table_write, q.TABLE_WRITE_SQL),
 ]
 
 
