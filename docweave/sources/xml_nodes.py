@@ -81,59 +81,78 @@ def document_shape(root: ET.Element) -> str:
     return "generic"
 
 
-def document_elements(doc_id: int, content: str | None) -> list[dict]:
-    """All element rows of one document in pre-order (one ``invalid`` row if malformed)."""
+_COLUMNS = [f.name for f in _ARROW_SCHEMA]
+
+
+def _empty_columns() -> dict[str, list]:
+    return {name: [] for name in _COLUMNS}
+
+
+def document_elements(doc_id: int, content: str | None, out: dict[str, list] | None = None) -> dict[str, list]:
+    """Append all element rows of one document in pre-order to column lists ``out``
+    (one ``invalid`` row if the document is not well-formed)."""
+    out = out if out is not None else _empty_columns()
     try:
         if not content:
             raise ValueError("no content")
         root = ET.fromstring(content.encode("utf-8"))
     except (ET.ParseError, ValueError, RecursionError):
-        return [{"doc_id": doc_id, "shape": "invalid", "depth": 1}]
+        for name in _COLUMNS:
+            out[name].append(None)
+        out["doc_id"][-1] = doc_id
+        out["shape"][-1] = "invalid"
+        out["depth"][-1] = 1
+        return out
     shape = document_shape(root)
-    rows: list[dict] = []
+    base = len(out["doc_id"])
     seq = 0
 
     def walk(elem, parent_id, depth, pos, path, anc, tpos):
         nonlocal seq
-        node_id = len(rows) + 1
+        row = len(out["doc_id"])
+        node_id = row - base + 1
         tag = local_name(elem.tag)
-        path = path + [tag]
-        anc = anc + [node_id]
-        row = {
-            "doc_id": doc_id, "shape": shape, "node_id": node_id, "parent_id": parent_id, "depth": depth,
-            "pos": pos, "tag": tag, "path": path, "anc": anc, "tpos": tpos,
-            "attrs": [{"name": local_name(k), "value": v} for k, v in elem.attrib.items()],
-            "text": elem.text, "tail": None, "n_children": 0, "text_seq": seq, "tail_seq": None,
-        }
-        seq += 1
-        rows.append(row)
+        path = path + (tag,)
+        anc = anc + (node_id,)
         children = [c for c in elem if isinstance(c.tag, str)]
-        row["n_children"] = len(children)
+        values = (
+            doc_id, shape, node_id, parent_id, depth, pos, tag, path, anc, tpos,
+            [{"name": local_name(k), "value": v} for k, v in elem.attrib.items()],
+            elem.text, None, len(children), seq, None,
+        )
+        for name, value in zip(_COLUMNS, values):
+            out[name].append(value)
+        seq += 1
         seen: dict[str, int] = {}
         for i, child in enumerate(children):
             name = local_name(child.tag)
-            walk(child, node_id, depth + 1, i, path, anc, tpos + [seen.get(name, 0)])
+            walk(child, node_id, depth + 1, i, path, anc, tpos + (seen.get(name, 0),))
             seen[name] = seen.get(name, 0) + 1
-        row["tail"] = elem.tail if parent_id is not None else None
-        row["tail_seq"] = seq
+        out["tail"][row] = elem.tail if parent_id is not None else None
+        out["tail_seq"][row] = seq
         seq += 1
 
-    walk(root, None, 1, 0, [], [], [0])
-    return rows
+    walk(root, None, 1, 0, (), (), (0,))
+    return out
+
+
+def _to_batch(columns: dict[str, list]) -> pa.RecordBatch:
+    arrays = [pa.array(columns[f.name], type=f.type) for f in _ARROW_SCHEMA]
+    return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
 
 def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buffer: list[dict] = []
+    out = _empty_columns()
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
         contents = batch.column("content").to_pylist()
         for doc_id, content in zip(ids, contents):
-            buffer.extend(document_elements(doc_id, content))
-            if len(buffer) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(buffer, schema=_ARROW_SCHEMA)
-                buffer = []
-    if buffer:
-        yield pa.RecordBatch.from_pylist(buffer, schema=_ARROW_SCHEMA)
+            document_elements(doc_id, content, out)
+            if len(out["doc_id"]) >= _BATCH_ROWS:
+                yield _to_batch(out)
+                out = _empty_columns()
+    if out["doc_id"]:
+        yield _to_batch(out)
 
 
 def xml_nodes(docs: DataFrame) -> DataFrame:
