@@ -41,3 +41,21 @@ def test_source_manifest_matches_reference_sql(spark, data_root, folder_name):
 
     folder = f"{data_root}/{folder_name}"
     assert_same(document_queries.source_manifest(spark, folder), folder, SOURCE_MANIFEST_SQL)
+
+
+def test_flat_tables_do_not_depend_on_partitioning(spark, data_root):
+    from collections import Counter
+
+    from docweave.operators import flat
+
+    folder = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            tables = flat.build_flat(q.load_log(spark, folder))
+            results.append({name: Counter(tuple(r) for r in df.collect()) for name, df in tables.items()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
