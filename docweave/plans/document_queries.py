@@ -113,15 +113,39 @@ def table_preview(spark: SparkSession, folder: str, table_name: str = "customers
 DEFAULT_MAPPING = {"customers": "Client List!", "products": "", "orders": "order lines"}
 
 
-def table_select_rename(spark: SparkSession, folder: str, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Mapped JSON tables with sanitized new names; unmapped tables are skipped."""
+def table_select_rename(spark: SparkSession, folder: str, mapping: dict[str, str] | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Mapped JSON tables with sanitized new names, written under those names;
+    unmapped tables are skipped.  The mapping is a small argument, broadcast."""
+    import uuid
+
+    from docweave.session import scratch_path
+    from docweave.sinks import write_table
+
     mapping = DEFAULT_MAPPING if mapping is None else mapping
-    tables = json_tables.split_tables(document_nodes(spark, folder))
+    nodes = document_nodes(spark, folder)
+    tables = json_tables.split_tables(nodes)
     chosen = spark.createDataFrame(list(mapping.items()), "table_name string, mapped string")
     new_name = F.when(F.col("mapped") == "", F.col("table_name")).otherwise(sanitize_table_name(F.col("mapped")))
-    return tables.join(F.broadcast(chosen), "table_name").select(
+    selected = tables.join(F.broadcast(chosen), "table_name").select(
         "doc_id", "table_name", new_name.alias("new_name"), "n_rows"
     )
+    target = target or scratch_path(spark, f"renamed-{uuid.uuid4().hex}")
+    cells = json_tables.flatten(nodes).join(F.broadcast(chosen), "table_name")
+    rows = cells.groupBy("table_name", "doc_id", "row_ord").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("cells")
+    )
+    names = {r["table_name"]: r["new_name"] for r in selected.select("table_name", "new_name").distinct().collect()}
+    columns: dict[str, list[str]] = {}
+    for r in cells.select("table_name", "column_name").distinct().collect():
+        columns.setdefault(r["table_name"], []).append(r["column_name"])
+    for table, new in sorted(names.items()):
+        cols = sorted(columns.get(table, []))
+        wide = rows.filter(F.col("table_name") == table).select(
+            "doc_id", "row_ord", *[F.col("cells")[c].alias(c) for c in cols]
+        )
+        write_table(spark, wide, f"{target}/{new}", mode="append")
+    return selected
 
 
 def merge_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,9 +280,10 @@ def convert_json_logs(spark: SparkSession, folder: str, target: str | None = Non
     return convert.convert_log_documents(spark, json_logs(spark, folder), target, label="raw")
 
 
-def merge_keyed(spark: SparkSession, folder: str) -> DataFrame:
-    """Records merged by (kind, id): the earliest upload (received_at, doc_id) wins,
-    then the record's smallest position in it."""
+def keyed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records by (kind, id): the earliest upload (received_at, doc_id) wins, then
+    the record's smallest position in it.  ``min`` over a struct combines map-side,
+    so an id repeated across many uploads never gathers in one task."""
     logs = all_logs(spark, folder)
     core = ocel_model.core_tables(logs.events, logs.objects)
     ranks = uploads(spark, folder).select("doc_id", "received_at")
@@ -269,6 +294,18 @@ def merge_keyed(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("kind", "ocel_id", F.col("_b.doc_id").alias("doc_id"), F.col("_b.ocel_type").alias("ocel_type"))
 
 
+def merge_keyed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the keyed records into ``target``, appending only keys not yet there; return the target."""
+    import uuid
+
+    from docweave.session import scratch_path
+    from docweave.sinks import append_new_keys
+
+    target = target or scratch_path(spark, f"keyed-{uuid.uuid4().hex}")
+    append_new_keys(spark, keyed_records(spark, folder), target, ["kind", "ocel_id"])
+    return spark.read.parquet(target).select("kind", "ocel_id", "doc_id", "ocel_type")
+
+
 def preview_source_table(spark: SparkSession, folder: str, table: str = "event", limit: int = 10) -> DataFrame:
     """First records of one relational table of the JSON log with the smallest doc_id."""
     if table not in ("event", "object"):

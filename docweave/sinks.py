@@ -61,3 +61,15 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str,
         rows = write_table(spark, df, f"{target}/{name}", mode)
         report.append((name, rows, list(df.columns)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> int:
+    """Append the rows whose key is not yet in ``target`` (a Parquet folder); returns rows added.
+
+    Keys already present are never replaced, so merging the same rows twice adds
+    nothing.  The anti-join reads only the target's key columns.
+    """
+    if _existing_schema(spark, target) is not None:
+        present = spark.read.parquet(target).select(*keys)
+        rows = rows.join(present, keys, "left_anti")
+    return write_table(spark, rows, target, mode="append")

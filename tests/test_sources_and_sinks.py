@@ -132,3 +132,16 @@ def test_streams_equal_batch_results(spark, tmp_path):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
     ingest.start_log_upsert(stream, f"{tmp_path}/keyed", f"{tmp_path}/ck2").awaitTermination()
     assert sorted(tuple(r) for r in ingest.read_keyed(spark, f"{tmp_path}/keyed").collect()) == keyed
+
+
+def test_append_new_keys_is_idempotent(spark, tmp_path):
+    from docweave.sinks import append_new_keys
+
+    target = str(tmp_path / "keyed")
+    first = spark.createDataFrame([("event", "a", 1), ("event", "b", 1)], "kind string, ocel_id string, doc_id bigint")
+    later = spark.createDataFrame([("event", "b", 2), ("object", "b", 2)], "kind string, ocel_id string, doc_id bigint")
+    assert append_new_keys(spark, first, target, ["kind", "ocel_id"]) == 2
+    assert append_new_keys(spark, later, target, ["kind", "ocel_id"]) == 1
+    assert append_new_keys(spark, later, target, ["kind", "ocel_id"]) == 0
+    rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    assert rows == [("event", "a", 1), ("event", "b", 1), ("object", "b", 2)]
