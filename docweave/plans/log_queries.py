@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import times
-from docweave.operators import flat, log_checks
+from docweave.operators import flat, log_analysis
 from docweave.session import prepare, scratch_path
 from docweave.sinks import write_tables
 from docweave.sources.logdb import LogDatabase, read_log_folder
@@ -67,48 +67,48 @@ def flat_attr_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flat_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    return log_checks.flat_constraints(load_log(spark, folder))
+    return log_analysis.flat_constraints(load_log(spark, folder))
 
 
 def activity_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events and objects, and links, per mapped activity and object type."""
     db = load_log(spark, folder)
-    return log_checks.activity_object_type_counts(
+    return log_analysis.activity_object_type_counts(
         flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db)
     )
 
 
 def approx_distinct_objects_per_activity(spark: SparkSession, folder: str) -> DataFrame:
     db = load_log(spark, folder)
-    return log_checks.approx_distinct_per_activity(
+    return log_analysis.approx_distinct_per_activity(
         flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db)
     )
 
 
 def approx_catalog_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return log_checks.approx_flat_row_counts(load_log(spark, folder))
+    return log_analysis.approx_flat_row_counts(load_log(spark, folder))
 
 
 def link_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return log_checks.link_integrity(load_log(spark, folder))
+    return log_analysis.link_integrity(load_log(spark, folder))
 
 
 def coerce_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct stored time text of the detail tables with its parsed instant."""
     db = load_log(spark, folder)
-    texts = log_checks.distinct_times(db, ["event_placeorder", "event_shipparcel", "object_order"])
+    texts = log_analysis.distinct_times(db, ["event_placeorder", "event_shipparcel", "object_order"])
     return texts.select("ocel_time", times.parse_instant("ocel_time").alias("ts"))
 
 
 def event_epoch(spark: SparkSession, folder: str) -> DataFrame:
     db = load_log(spark, folder)
-    texts = log_checks.distinct_times(db, ["event_" + s for s in db.detail_tables("event")])
+    texts = log_analysis.distinct_times(db, ["event_" + s for s in db.detail_tables("event")])
     return texts.select("ocel_time", times.event_epoch("ocel_time").alias("epoch_seconds"))
 
 
 def history_epoch(spark: SparkSession, folder: str) -> DataFrame:
     db = load_log(spark, folder)
-    texts = log_checks.distinct_times(db, ["object_" + s for s in db.detail_tables("object")])
+    texts = log_analysis.distinct_times(db, ["object_" + s for s in db.detail_tables("object")])
     return texts.select("ocel_time", times.history_epoch("ocel_time").alias("epoch_seconds"))
 
 
