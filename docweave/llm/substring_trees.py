@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from docweave.llm.features import mixed
 from docweave.llm.repeats import Kind, Units, cut_texts, stretch
-from docweave.llm.tables import real_id
+from docweave.llm.tables import ready, real_id
 from docweave.llm.words import split_words, word_hashes
-from docweave.session import prepare
 
 GRAM = 6  # words of a key
 
@@ -60,7 +59,7 @@ def without_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     windows are judged on the input.  Null, blank and shorter texts have nothing to remove.
     Repeated rows are copies of one another, with or without an id.
     """
-    prepare(docs.sparkSession)
+    ready(docs.sparkSession)
     kind = Kind(window, GRAM, word_units, lambda bodies, windows: tree_nodes(bodies, windows, window), across=False)
 
     def kept(texts: pa.Array, owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[bytes]:
