@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from docweave.llm import decontaminate, line_dedup, mixing, simhash, toxicity
 from docweave.llm.features import in_fold
 from docweave.llm.queries import table
-from docweave.llm.tables import stored
-from docweave.session import prepare
+from docweave.llm.tables import ready, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
-    prepare(spark)
+    ready(spark)
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), "corpus-" + name.replace(" ", "-"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.session import prepare
+from docweave.llm.tables import ready
 
 Q = 8  # characters (bytes) of a q-gram: one machine word
 BLOCK_BYTES = 4_000_000  # benchmark text looked up in one pass, which bounds what is broadcast
@@ -167,6 +167,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
     Repeated rows give repeated results, rows without an id results without one.  Where
     an item id has several passages, the closest counts.
     """
-    spark = prepare(docs.sparkSession)
+    spark = ready(docs.sparkSession)
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), leaked(spark, benchmark, share).alias("leaks"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")

@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.tables import SPACE, identified, matched, scratch, stored, unused
-from docweave.session import prepare
+from docweave.llm.tables import SPACE, identified, matched, ready, scratch, stored, unused
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 KEY = ["h1", "h2"]
@@ -104,7 +103,7 @@ def shared_lines(hashes: DataFrame, min_docs: int, batches: int = 4) -> DataFram
 
 def with_gone_lines(docs: DataFrame, gone: str, min_chars: int, min_docs: int, batches: int) -> DataFrame:
     """Add the column ``gone``: the numbers of the lines to drop from each text, null if there are none."""
-    prepare(docs.sparkSession)
+    ready(docs.sparkSession)
     hashes = stored(line_hashes(identified(docs), min_chars), "line-hashes")
     shared = shared_lines(hashes, min_docs, batches)
     dropped = hashes.join(shared, KEY).filter("doc < keeper").groupBy("doc", "version").agg(F.collect_set("line").alias(gone))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.llm.tables import doc_rank, matched, stored
-from docweave.session import prepare
+from docweave.llm.tables import doc_rank, matched, ready, stored
 
 GOLDEN = 0.6180339887498949  # the golden ratio's fractional part
 # Running totals are taken within this many parts of a source, so no task needs a whole one.
@@ -95,7 +94,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     schedule gives the source.  Null and blank texts have size 0.  Repeated rows and rows
     without an id are documents of their own.  Equal input gives an equal mix.
     """
-    prepare(docs.sparkSession)
+    ready(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     sizes = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "source",

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.features import BITS, Entries, fit, in_fold, labelled_sample, mixed, score, slots
+from docweave.llm.tables import ready
 from docweave.llm.words import split_words, word_hashes
-from docweave.session import prepare
 
 # What a word looks like: capitals in a row, other letters and digits each as one sign.
 SHAPES = [(r"\p{Lu}{2,}", "\x01"), (r"\p{L}+", "a"), (r"\p{N}+", "0")]
@@ -66,7 +66,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     Repeated rows and rows without an id are scored alike.  Without any label, all scores
     are 0.5.
     """
-    prepare(docs.sparkSession)
+    ready(docs.sparkSession)
     aside = in_fold("doc_id", folds, held_out)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), aside.alias("held_out"), quality_score(docs, labels, ~aside, sample_rows).alias("score")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.components import Forest, connected_components
-from docweave.llm.tables import NO_ID, doc_rank, identified, matched, real_id, stored, unused, whole_groups
-from docweave.session import prepare
+from docweave.llm.tables import NO_ID, doc_rank, identified, matched, ready, real_id, stored, unused, whole_groups
 
 SEED = 42
 # Hashes and comparisons handled at once, which bounds a task's memory.
@@ -126,7 +125,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, segments: int = 3) -
 
 def grouped(docs: DataFrame, shingle_words: int, distance: int, segments: int) -> DataFrame:
     """``doc, version, fingerprint, smallest`` for each row; ``smallest`` is the first document of its group."""
-    prepare(docs.sparkSession)
+    ready(docs.sparkSession)
     rows = stored(with_fingerprints(identified(docs), shingle_words).drop("text"), "fingerprints")
     # Copies share a fingerprint, so a group of copies is one node however large it is.
     nodes = rows.groupBy("fingerprint").agg(F.min(F.struct("doc", "version")).alias("first"))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.session import checkpoint_dir
+from docweave.session import checkpoint_dir, prepare
 
 # Words are separated by these characters only; all other white space is part of a word.
 SPACE = "\t\n\x0b\x0c\r "
@@ -20,6 +20,16 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 NO_ID = -(2**63)
 
 
+# Text that a Python worker gets at once; its arrays take some ten times as much.
+BATCH_BYTES = "8m"
+
+
+def ready(spark: SparkSession) -> SparkSession:
+    """Apply the session settings that the corpus operators depend on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return prepare(spark)
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A new folder name below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

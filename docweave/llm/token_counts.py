@@ -15,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.tables import stored
+from docweave.llm.tables import ready, stored
 from docweave.llm.words import row_sums, split_words
-from docweave.session import prepare
 
 # Counts of the most used pieces go to every task: at most this many, each of at
 # most FREQUENT_BYTES, so 15 MB at any corpus size.  All other pieces are joined.
@@ -61,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     defaults say.  A null or empty text has 0 bytes and 0 tokens; repeated rows and
     null ids each keep their own result row; other columns are ignored.
     """
-    spark = prepare(docs.sparkSession)
+    spark = ready(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     pieces = stored(tokenized_pieces(distinct_pieces(docs), tokenizer_json), "pieces")

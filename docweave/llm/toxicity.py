@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.features import BITS, Entries, fit, in_fold, labelled_sample, mixed, score, slots
+from docweave.llm.tables import ready
 from docweave.llm.words import Words, distinct, split_words, word_hashes
-from docweave.session import prepare
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {
@@ -175,7 +175,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     Repeated rows and rows without an id are scored alike.  Without any label, all scores
     are 0.5.
     """
-    prepare(docs.sparkSession)
+    ready(docs.sparkSession)
     aside = in_fold("doc_id", folds, held_out)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), aside.alias("held_out"), toxicity_score(docs, labels, ~aside, sample_rows).alias("score")

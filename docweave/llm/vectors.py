@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.components import Forest, connected_components
-from docweave.llm.tables import stored
-from docweave.session import prepare
+from docweave.llm.tables import ready, stored
 
 # So many pivots at most go to every task; larger corpora have larger cells, compared in more blocks.
 PIVOTS = 512
@@ -94,7 +93,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
     with others once, so large groups of copies cost little.  Repeated rows count as
     copies; rows without an id are kept by themselves and have no component.
     """
-    prepare(vectors.sparkSession)
+    ready(vectors.sparkSession)
     hashed = F.when(comparable(), F.xxhash64("label", "embedding")).alias("node")
     rows = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label").select("*", hashed), "vectors")
     classes = rows.filter("node IS NOT NULL").groupBy("node").agg(
