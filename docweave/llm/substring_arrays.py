@@ -105,7 +105,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     removed.  Null, empty and shorter texts have nothing to remove.  Rows without an id are
     one document before all others; rows that share an id remove nothing from each other.
     """
-    ready(docs.sparkSession)
+    ready(docs.sparkSession, batch="2m")  # there is a number for each byte
     kind = Kind(window, GRAM, byte_units, lambda bodies, windows: suffix_classes(bodies, windows, window), across=True)
 
     def kept(texts: pa.Array, owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[bytes]:

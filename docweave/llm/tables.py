@@ -24,9 +24,9 @@ NO_ID = -(2**63)
 BATCH_BYTES = "8m"
 
 
-def ready(spark: SparkSession) -> SparkSession:
+def ready(spark: SparkSession, batch: str = BATCH_BYTES) -> SparkSession:
     """Apply the session settings that the corpus operators depend on."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", batch)
     return prepare(spark)
 
 

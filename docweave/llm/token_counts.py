@@ -7,6 +7,7 @@ corpus is tokenized once, and a document's count is the sum over its pieces.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ def tokenized_pieces(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``n``, the number of tokens of each piece."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs the tasks side by side; more threads in each would only take more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -48,6 +51,7 @@ def tokenized_pieces(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             coded = tokenizer.encode_batch_fast(batch.column("piece").to_pylist(), add_special_tokens=False)
             yield batch.append_column("n", pa.array([len(x) for x in coded], pa.int64()))
+        pa.default_memory_pool().release_unused()
 
     return pieces.mapInArrow(encode, "piece string, uses long, n long")
 
@@ -90,6 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
                 "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"),
                 "summed": pa.array(summed, pa.int64()), "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries),
             })
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
