@@ -22,7 +22,6 @@ from docweave.llm.tables import identified, stored, whole_groups
 
 LONGEST_RUN = 256  # windows; longer runs, as in periodic text, are cut
 KEY_BITS = 48  # two grams may share a key, which only costs a comparison
-SPAN = "array<struct<begin: long, end: long>>"
 
 
 @dataclass
@@ -104,7 +103,7 @@ def merged(owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.nd
 
 
 def repeated_spans(texts: DataFrame, kind: Kind) -> DataFrame:
-    """``doc, version, spans``: the units to remove of each text that has any."""
+    """``doc, spans``: the units to remove of all texts of a document, with the ``version`` of each."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +143,7 @@ def repeated_spans(texts: DataFrame, kind: Kind) -> DataFrame:
         pieces, "key long, doc long, version long, begin long, windows long, body binary"
     )
     spans = found.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, version long, begin long, end long")
-    return spans.groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("version", "begin", "end")).alias("spans"))
 
 
 def removed(group: pa.Table, kind: Kind) -> pa.RecordBatch:
@@ -195,11 +194,13 @@ def cut_texts(docs: DataFrame, kind: Kind, kept: Callable[[pa.Array, np.ndarray,
     texts = identified(docs)
 
     @F.arrow_udf("struct<n_units: long, n_removed: long, n_spans: long, kept: binary>")
-    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(text: pa.Array, version: pa.Array, spans: pa.Array) -> pa.Array:
         flat = spans.flatten()
-        begin, end = (flat.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("begin", "end"))
+        of, begin, end = (flat.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("version", "begin", "end"))
         size = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
-        owner, begin, end = merged(np.repeat(np.arange(len(spans)), size), begin, end)
+        owner = np.repeat(np.arange(len(spans)), size)
+        own = of == version.to_numpy(zero_copy_only=False)[owner]
+        owner, begin, end = merged(owner[own], begin[own], end[own])
         units = np.diff(kind.split(text).starts)
         gone = np.bincount(owner, weights=end - begin, minlength=len(text)).astype(np.int64)
         return pa.StructArray.from_arrays(
@@ -207,5 +208,6 @@ def cut_texts(docs: DataFrame, kind: Kind, kept: Callable[[pa.Array, np.ndarray,
             ["n_units", "n_removed", "n_spans", "kept"],
         )
 
-    joined = texts.join(repeated_spans(texts, kind), ["doc", "version"], "left")
-    return joined.select("doc", cut("text", "spans").alias("cut")).select("doc", "cut.*")
+    # Joined by ``doc`` alone, like the keys, so that both joins share one shuffle of the texts.
+    joined = texts.join(repeated_spans(texts, kind), "doc", "left")
+    return joined.select("doc", cut("text", "version", "spans").alias("cut")).select("doc", "cut.*")
