@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Anatomy of a usable time: date, optional clock time with fraction, optional zone.
 USABLE_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000

@@ -343,9 +343,9 @@ def attribute_candidates(nodes: DataFrame, names: list[str]) -> DataFrame:
     direct = parsed.filter(F.col("key").isin(*names) & (F.col("kind") != "array"))
     in_array = parsed.filter(
         (F.col("key") == "value")
-        & F.element_at("path", -2).isNull()
+        & F.try_element_at("path", F.lit(-2)).isNull()
         & (F.size("path") >= 3)
-        & F.element_at("path", -3).isin(*names)
+        & F.try_element_at("path", F.lit(-3)).isin(*names)
     )
     named = parsed.filter((F.col("key") == "name") & (F.col("kind") == "string") & F.col("text").isin(*names)).select(
         "doc_id", F.col("parent_id").alias("_obj")

@@ -7,6 +7,7 @@ All time arithmetic is done in UTC, and the jobs expect adaptive query execution
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -86,6 +87,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     path = tempfile.mkdtemp(prefix="docweave-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -9,6 +9,7 @@ data is not scanned twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +24,11 @@ def _existing_schema(spark: SparkSession, path: str) -> StructType | None:
     if not fs.exists(hpath):
         return None
     try:
-        return spark.read.parquet(path).schema
-    except Exception:
-        return None
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without any file yet
+            return None
+        raise
 
 
 def align_to(df: DataFrame, schema: StructType | None) -> DataFrame:

@@ -37,6 +37,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -71,6 +72,16 @@ _ARROW_SCHEMA = pa.schema(
 
 _BATCH_ROWS = 8192
 
+# Nesting that a document may have; deeper ones count as not parsed.
+_DEEPEST = 20_000
+
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str) -> str:
+    """The text with unpaired surrogates (from escapes such as ``\\ud83d``) replaced."""
+    return _LONE_SURROGATE.sub("\ufffd", text)
+
 
 class _Int(str):
     """An integer literal, kept as written."""
@@ -102,11 +113,11 @@ def kind_of(value) -> str:
 def scalar_text(value) -> str | None:
     """Text form of a scalar; NULL for ``null``."""
     if isinstance(value, _Int):
-        return str(int(value))
+        return "0" if value == "-0" else str.__str__(value)
     if isinstance(value, _Float):
         return repr(float(value))
     if isinstance(value, str):
-        return str(value)
+        return _storable(value)
     if isinstance(value, bool):
         return "true" if value else "false"
     return None
@@ -117,6 +128,7 @@ _NEEDS_ESCAPE = re.compile(r'["\\\x00-\x1f\x7f\u2028\u2029]')
 
 def _quote(text: str) -> str:
     """Compact JSON string literal (non-ASCII kept as is)."""
+    text = _storable(text)
     if _NEEDS_ESCAPE.search(text) is None:
         return '"' + text + '"'
     return json.dumps(text, ensure_ascii=False)
@@ -152,19 +164,30 @@ def _empty_columns() -> dict[str, list]:
 
 
 def document_nodes(doc_id: int, content: str | None, out: dict[str, list] | None = None) -> dict[str, list]:
-    """Append all node rows of one document, in pre-order, to column lists ``out``."""
+    """Append all node rows of one document, in pre-order, to column lists ``out``.
+
+    Whatever is wrong with a document leaves one ``invalid`` row and no other trace.
+    """
     out = out if out is not None else _empty_columns()
+    before, limit = len(out["doc_id"]), sys.getrecursionlimit()
     try:
         if content is None:
             raise ValueError("no content")
-        root = parse_document(content)
-    except (ValueError, RecursionError):
+        sys.setrecursionlimit(max(limit, _DEEPEST))
+        return _valid_nodes(doc_id, parse_document(content), out)
+    except (ValueError, RecursionError, OverflowError, MemoryError):
         for name in _COLUMNS:
+            del out[name][before:]
             out[name].append(None)
         out["doc_id"][-1] = doc_id
         out["shape"][-1] = "invalid"
         out["depth"][-1] = 0
         return out
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def _valid_nodes(doc_id: int, root, out: dict[str, list]) -> dict[str, list]:
     shape = document_shape(root)
     base = len(out["doc_id"])
     c_doc, c_shape, c_node, c_parent = out["doc_id"], out["shape"], out["node_id"], out["parent_id"]
@@ -183,7 +206,7 @@ def document_nodes(doc_id: int, content: str | None, out: dict[str, list] | None
         c_parent.append(parent_id)
         c_depth.append(depth)
         c_pos.append(pos)
-        c_key.append(key)
+        c_key.append(None if key is None else _storable(key))
         c_kind.append(kind)
         c_text.append(None)
         c_json.append(None)
@@ -194,7 +217,7 @@ def document_nodes(doc_id: int, content: str | None, out: dict[str, list] | None
         c_first.append(first_kind)
         if kind == "object":
             parts = [
-                _quote(k) + ":" + walk(v, node_id, depth + 1, i, k, path + (k,), idx + (i,), anc, None)
+                _quote(k) + ":" + walk(v, node_id, depth + 1, i, k, path + (_storable(k),), idx + (i,), anc, None)
                 for i, (k, v) in enumerate(value.items())
             ]
             c_n[row] = len(value)

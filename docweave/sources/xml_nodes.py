@@ -29,6 +29,7 @@ Columns:
 
 from __future__ import annotations
 
+import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -65,6 +66,9 @@ _ARROW_SCHEMA = pa.schema(
 
 _BATCH_ROWS = 8192
 
+# Nesting that a document may have; deeper ones count as not well-formed.
+_DEEPEST = 20_000
+
 
 def local_name(name: str) -> str:
     """``{uri}tag`` or ``prefix:tag`` to ``tag``."""
@@ -92,17 +96,26 @@ def document_elements(doc_id: int, content: str | None, out: dict[str, list] | N
     """Append all element rows of one document in pre-order to column lists ``out``
     (one ``invalid`` row if the document is not well-formed)."""
     out = out if out is not None else _empty_columns()
+    before, limit = len(out["doc_id"]), sys.getrecursionlimit()
     try:
         if not content:
             raise ValueError("no content")
-        root = ET.fromstring(content.encode("utf-8"))
-    except (ET.ParseError, ValueError, RecursionError):
+        sys.setrecursionlimit(max(limit, _DEEPEST))
+        # Given as text, so that an encoding declared for the original file has no effect.
+        return _valid_elements(doc_id, ET.fromstring(content), out)
+    except (ET.ParseError, ValueError, RecursionError, LookupError, MemoryError):
         for name in _COLUMNS:
+            del out[name][before:]
             out[name].append(None)
         out["doc_id"][-1] = doc_id
         out["shape"][-1] = "invalid"
         out["depth"][-1] = 1
         return out
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def _valid_elements(doc_id: int, root: ET.Element, out: dict[str, list]) -> dict[str, list]:
     shape = document_shape(root)
     base = len(out["doc_id"])
     seq = 0

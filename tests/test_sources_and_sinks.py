@@ -47,17 +47,17 @@ def _log_db(path: str) -> None:
         CREATE TABLE object_object (ocel_source_id TEXT, ocel_target_id TEXT, ocel_qualifier TEXT);
         CREATE TABLE event_map_type (ocel_type TEXT, ocel_type_map TEXT);
         CREATE TABLE object_map_type (ocel_type TEXT, ocel_type_map TEXT);
-        CREATE TABLE event_register (ocel_id TEXT, ocel_time TEXT, cost REAL);
-        CREATE TABLE object_order (ocel_id TEXT, ocel_time TEXT, price REAL);
+        CREATE TABLE event_weigh (ocel_id TEXT, ocel_time TEXT, kilos REAL);
+        CREATE TABLE object_pallet (ocel_id TEXT, ocel_time TEXT, load REAL);
         CREATE VIEW v AS SELECT * FROM event;
         CREATE TABLE kv (k TEXT PRIMARY KEY, n INTEGER) WITHOUT ROWID;
-        INSERT INTO event VALUES ('e1', 'Register');
-        INSERT INTO object VALUES ('o1', 'Order');
-        INSERT INTO event_object VALUES ('e1', 'o1', 'order');
-        INSERT INTO event_map_type VALUES ('Register', 'register');
-        INSERT INTO object_map_type VALUES ('Order', 'order');
-        INSERT INTO event_register VALUES ('e1', '2026-06-07 10:00:00', 10.5);
-        INSERT INTO object_order VALUES ('o1', '2026-06-07 10:00:00', 100.0);
+        INSERT INTO event VALUES ('w1', 'Weigh'), ('w2', 'Weigh');
+        INSERT INTO object VALUES ('p3', 'Pallet'), ('p4', 'Pallet');
+        INSERT INTO event_object VALUES ('w1', 'p3', 'on'), ('w2', 'p4', 'on');
+        INSERT INTO event_map_type VALUES ('Weigh', 'weigh');
+        INSERT INTO object_map_type VALUES ('Pallet', 'pallet');
+        INSERT INTO event_weigh VALUES ('w1', '2026-03-01 00:00:30', 812.5), ('w2', '2026-03-02', 61.25);
+        INSERT INTO object_pallet VALUES ('p3', '2026-03-01 00:00:00', 640.5), ('p4', '2026-03-01 00:00:00', 48.0);
         INSERT INTO kv VALUES ('a', 1), ('b', 'not a number');
     """)
     con.commit()
@@ -69,7 +69,7 @@ def test_sqlite_catalog_scan_and_flat(spark, tmp_path):
     _log_db(path)
     cat = {(r["table_name"], r["column_name"]): (r["position"], r["declared_type"], r["row_count"])
            for r in sqlite.catalog(spark, [path]).collect()}
-    assert cat[("event_register", "cost")] == (3, "REAL", 1)
+    assert cat[("event_weigh", "kilos")] == (3, "REAL", 2)
     assert cat[("object_object", "ocel_qualifier")] == (3, "TEXT", 0)
     assert ("v", "ocel_id") not in cat
     kv = sorted(tuple(r) for r in sqlite.read_table(spark, [path], "kv").collect())
@@ -77,8 +77,8 @@ def test_sqlite_catalog_scan_and_flat(spark, tmp_path):
     db = sqlite.read_log_database(spark, [path])
     assert db.is_log()
     tables = flat.build_flat(db, "mapped")
-    assert [tuple(r) for r in tables["events"].collect()] == [("e1", "register", 1780826400, "10.5")]
-    assert [tuple(r) for r in tables["objects"].collect()] == [("o1", "order", "100.0")]
+    assert {tuple(r) for r in tables["events"].collect()} == {("w1", "weigh", 1772323230, "812.5"), ("w2", "weigh", 1772409600, "61.25")}
+    assert {tuple(r) for r in tables["objects"].collect()} == {("p3", "pallet", "640.5"), ("p4", "pallet", "48.0")}
 
 
 def test_sqlite_scan_is_partitioned_by_rowid(spark, tmp_path):
