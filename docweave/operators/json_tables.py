@@ -13,9 +13,11 @@ plain filters, projections, joins and aggregations over it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docweave.operators.names import numbered
+
 GENERIC_SHAPES = ("tables", "array", "single")
 
 
@@ -53,7 +55,7 @@ def table_rows(nodes: DataFrame) -> DataFrame:
     )
     return g.filter(is_row).select(
         "doc_id",
-        F.when(F.col("shape") == "tables", F.element_at("path", 1)).otherwise(F.lit("data")).alias("table_name"),
+        F.when(F.col("shape") == "tables", F.try_element_at("path", F.lit(1))).otherwise(F.lit("data")).alias("table_name"),
         F.when(F.col("depth") == 0, F.lit(0)).otherwise(F.col("pos")).cast("long").alias("row_ord"),
         F.col("node_id").alias("row_id"),
         "kind",
@@ -103,13 +105,13 @@ def raw_cells(nodes: DataFrame) -> DataFrame:
     """
     g = generic_nodes(nodes)
     depth = _row_depth()
-    below = F.slice(F.col("path"), depth + 1, F.col("depth") - depth)
+    below = F.slice(F.col("path"), depth + 1, F.greatest(F.col("depth") - depth, F.lit(0)))
     member_only = F.forall(below, lambda k: k.isNotNull())
     candidates = g.filter(
         (F.col("depth") > depth) & (F.col("kind") != "object") & member_only
     ).select(
         "doc_id",
-        F.element_at("anc", depth + 1).alias("row_id"),
+        F.try_element_at("anc", depth + 1).alias("row_id"),
         below.alias("cell_path"),
         "node_id",
         "kind",
@@ -141,15 +143,7 @@ def column_names(cells: DataFrame) -> DataFrame:
     clashes keep the name for the path first in code-point order, the others get
     ``_2``, ``_3``."""
     paths = cells.select("doc_id", "table_name", "cell_path").distinct()
-    base = F.array_join("cell_path", "_")
-    w = Window.partitionBy("doc_id", "table_name", F.lower(base)).orderBy("cell_path")
-    rank = F.row_number().over(w)
-    return paths.select(
-        "doc_id",
-        "table_name",
-        "cell_path",
-        F.when(rank == 1, base).otherwise(F.concat(base, F.lit("_"), rank.cast("string"))).alias("column_name"),
-    )
+    return numbered(paths, ["doc_id", "table_name"], F.array_join("cell_path", "_"), ["cell_path"], "column_name")
 
 
 def flatten(nodes: DataFrame) -> DataFrame:
@@ -215,7 +209,7 @@ def widen(types: Column) -> Column:
     """Widened type of an array of per-document column types."""
     distinct = F.array_distinct(types)
     return (
-        F.when(F.size(distinct) == 1, F.element_at(distinct, 1))
+        F.when(F.size(distinct) == 1, F.try_element_at(distinct, F.lit(1)))
         .when((F.size(distinct) == 2) & F.array_contains(distinct, "BIGINT") & F.array_contains(distinct, "DOUBLE"),
               F.lit("DOUBLE"))
         .otherwise(F.lit("TEXT"))

@@ -35,8 +35,8 @@ def _field(name: str) -> str:
 def _grouped(nodes: DataFrame, section: str, record_depth: int = 2) -> DataFrame:
     """Nodes of each record under a root member, gathered per record in document order."""
     log = nodes.filter((F.col("shape") == "log") & (F.col("depth") >= record_depth))
-    log = log.filter(F.element_at("path", 1) == section)
-    return log.groupBy("doc_id", F.element_at("anc", record_depth + 1).alias("rec_id")).agg(
+    log = log.filter(F.try_element_at("path", F.lit(1)) == section)
+    return log.groupBy("doc_id", F.try_element_at("anc", F.lit(record_depth + 1)).alias("rec_id")).agg(
         F.array_sort(F.collect_list(F.struct(*[c.strip() for c in NODE_FIELDS.split(",")]))).alias("ns")
     )
 

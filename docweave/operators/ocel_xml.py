@@ -36,12 +36,12 @@ def _trim(c: Column) -> Column:
 def _grouped(nodes: DataFrame, container: str, record_tag: str) -> DataFrame:
     log = nodes.filter((F.col("shape") == "log") & (F.col("depth") >= 3))
     log = log.filter(
-        (F.element_at("path", 2) == container) & (F.element_at("tpos", 2) == 0) & (F.element_at("path", 3) == record_tag)
+        (F.try_element_at("path", F.lit(2)) == container) & (F.try_element_at("tpos", F.lit(2)) == 0) & (F.try_element_at("path", F.lit(3)) == record_tag)
     )
-    return log.groupBy("doc_id", F.element_at("anc", 3).alias("rec_id")).agg(
+    return log.groupBy("doc_id", F.try_element_at("anc", F.lit(3)).alias("rec_id")).agg(
         F.array_sort(
             F.collect_list(
-                F.struct("node_id", "depth", "parent_id", "pos", "tag", F.element_at("tpos", -1).alias("tp"), "attrs", "text")
+                F.struct("node_id", "depth", "parent_id", "pos", "tag", F.try_element_at("tpos", F.lit(-1)).alias("tp"), "attrs", "text")
             )
         ).alias("ns")
     )

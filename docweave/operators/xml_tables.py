@@ -11,21 +11,17 @@
 * Cells: attributes, the own text of a childless row, and the space-joined deep
   text of each child that is not itself a table row.
 
-The set of table paths is schema-sized: it is collected once (with a bound) and
-the naming and parent rules are computed on it; the element rows only meet it
-through broadcast joins.
+The table paths are written once; element rows meet them in joins, which Spark turns into
+broadcasts when the written table is small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Table and element paths are schema-sized; more distinct paths than this means
-# the input is not a set of documents sharing a structure.
-MAX_PATHS = 200_000
+from docweave.operators.names import numbered
+from docweave.session import materialize
 
 
 def scan_report(nodes: DataFrame) -> DataFrame:
@@ -68,81 +64,46 @@ def table_paths(nodes: DataFrame) -> DataFrame:
     return paths.join(counts, "path")
 
 
-@dataclass
-class XmlTableSet:
-    """The table paths of a document set with their names and parent tables."""
-
-    names: dict[tuple, str]
-    parents: dict[tuple, tuple | None]
-
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """``path, table_name, parent_table, parent_depth`` as a small frame."""
-        rows = []
-        for path, name in self.names.items():
-            parent = self.parents[path]
-            rows.append((list(path), name, self.names[parent] if parent else None, len(parent) if parent else None))
-        return spark.createDataFrame(
-            rows, "path array<string>, table_name string, parent_table string, parent_depth int"
-        )
-
-
-def name_paths(paths: list[tuple]) -> dict[tuple, str]:
-    """Table names: last tag for the first path of each last tag (by length, then
-    ``/``-joined text), the tags below the root joined by ``_`` for the others;
-    case-insensitive clashes then get ``_2``, ``_3`` in the same order."""
-    order = sorted(paths, key=lambda p: (len(p), "/".join(p)))
-    first_by_tag: dict[str, tuple] = {}
-    names: dict[tuple, str] = {}
-    for p in order:
-        last = p[-1]
-        if last not in first_by_tag:
-            first_by_tag[last] = p
-            names[p] = last
-        else:
-            names[p] = "_".join(p[1:])
-    taken: dict[str, int] = {}
-    final: dict[tuple, str] = {}
-    for p in order:
-        key = names[p].lower()
-        taken[key] = taken.get(key, 0) + 1
-        final[p] = names[p] if taken[key] == 1 else f"{names[p]}_{taken[key]}"
-    return final
-
-
-def table_set(nodes: DataFrame) -> XmlTableSet:
-    """Collect the (schema-sized) table paths and derive names and parent tables."""
-    rows = table_paths(nodes).select("path").limit(MAX_PATHS + 1).collect()
-    if len(rows) > MAX_PATHS:
-        raise ValueError(f"more than {MAX_PATHS} XML table paths")
-    paths = [tuple(r["path"]) for r in rows]
-    names = name_paths(paths)
-    path_set = set(paths)
-    parents: dict[tuple, tuple | None] = {}
-    for p in paths:
-        parent = None
-        for k in range(len(p) - 1, 0, -1):
-            if p[:k] in path_set:
-                parent = p[:k]
-                break
-        parents[p] = parent
-    return XmlTableSet(names, parents)
-
-
-def table_names_frame(spark: SparkSession, tables: XmlTableSet) -> DataFrame:
-    return spark.createDataFrame([(list(p), n) for p, n in tables.names.items()], "path array<string>, table_name string")
-
-
-def table_rows(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
+def name_tables(paths: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``table_name`` to table paths, judged among the paths of equal ``keys``.
+
+    The first path of a last tag (by length, then ``/``-joined text) takes that tag, the
+    others their tags below the root joined by ``_``.
+    """
+    order = [F.size("path"), F.array_join("path", "/")]
+    last = F.try_element_at("path", F.lit(-1))
+    first = F.row_number().over(Window.partitionBy(*keys, last).orderBy(*order)) == 1
+    below_root = F.array_join(F.slice("path", 2, F.size("path") - 1), "_")
+    named = paths.withColumn("_name", F.when(first, last).otherwise(below_root))
+    return numbered(named, keys, F.col("_name"), order, "table_name").drop("_name")
+
+
+def table_set(nodes: DataFrame) -> DataFrame:
+    """Tables of a document set: ``path, table_name, parent_table, parent_depth``, written once.
+
+    The parent is the nearest table path above; ``parent_depth`` is its length.
+    """
+    named = materialize(name_tables(table_paths(nodes).select("path"), []))
+    above = named.select("path", F.explode(F.sequence(F.lit(1), F.size("path") - 1)).alias("depth")).withColumn(
+        "above", F.slice("path", 1, F.col("depth"))
+    )
+    parents = above.join(named.select(F.col("path").alias("above"), "table_name"), "above").groupBy("path").agg(
+        F.max(F.struct("depth", "table_name")).alias("parent")
+    )
+    return materialize(named.join(parents, "path", "left").select(
+        "path", "table_name", F.col("parent.table_name").alias("parent_table"), F.col("parent.depth").alias("parent_depth")
+    ))
+
+
+def table_rows(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Elements on table paths: ``doc_id, _id, table_name, parent_table, parent_id`` plus element columns."""
-    spark = nodes.sparkSession
-    t = F.broadcast(tables.frame(spark))
-    rows = generic(nodes).join(t, "path")
+    rows = generic(nodes).join(tables, "path")
     return rows.withColumn(
-        "parent_key", F.when(F.col("parent_depth").isNotNull(), F.element_at("anc", F.col("parent_depth")))
+        "parent_key", F.when(F.col("parent_depth").isNotNull(), F.try_element_at("anc", F.col("parent_depth")))
     )
 
 
-def parent_keys(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
+def parent_keys(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     rows = table_rows(nodes, tables).filter(F.col("parent_key").isNotNull())
     return rows.select(
         "doc_id", "table_name", F.col("node_id").cast("long").alias("_id"), "parent_table",
@@ -150,28 +111,21 @@ def parent_keys(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
     )
 
 
-def _column_child_paths(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
+def _column_child_paths(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Distinct element paths that are children of a table path but not tables themselves."""
-    spark = nodes.sparkSession
-    table_path_list = [list(p) for p in tables.names]
-    if not table_path_list:
-        return spark.createDataFrame([], "path array<string>")
-    literal = F.array(*[F.array(*[F.lit(t) for t in p]) for p in table_path_list])
-    distinct = generic(nodes).select("path").distinct()
-    parent_path = F.slice("path", 1, F.size("path") - 1)
-    return distinct.filter(
-        (F.size("path") >= 3) & ~F.array_contains(literal, F.col("path")) & F.array_contains(literal, parent_path)
-    )
+    inner = generic(nodes).select("path").distinct().filter(F.size("path") >= 3).join(tables, "path", "left_anti")
+    parents = tables.select(F.col("path").alias("above"))
+    return inner.withColumn("above", F.slice("path", 1, F.size("path") - 1)).join(parents, "above", "left_semi").select("path")
 
 
-def deep_text(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
+def deep_text(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Space-joined trimmed text fragments of each column child's subtree.
 
     Each element contributes its text, and its tail when it lies inside the
     column child's subtree; table rows nested inside still contribute.
     """
     g = generic(nodes)
-    col_paths = F.broadcast(_column_child_paths(nodes, tables).withColumnRenamed("path", "prefix"))
+    col_paths = materialize(_column_child_paths(nodes, tables).withColumnRenamed("path", "prefix"))
     # every (element, ancestor-or-self) pair whose ancestor is a column child
     with_anc = g.select(
         "doc_id", "node_id", "path", "text", "tail", "text_seq", "tail_seq",
@@ -196,7 +150,7 @@ def deep_text(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
     )
 
 
-def cells(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
+def cells(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Cells of every table row: ``doc_id, table_name, _id, column_name, value, cpos``.
 
     ``cpos`` orders cells within an element: attributes, then ``value``, then
@@ -224,6 +178,9 @@ def cells(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
         F.struct(F.lit(2).alias("g"), F.col("pos").alias("i")).alias("cpos"),
     )
     all_cells = attr_cells.unionByName(value_cells).unionByName(child_cells)
+    # keys of the row keep their names: an attribute or child called like one gets a number
+    own_name = F.when(F.col("column_name").rlike("^_(id|parent_.*_id)$"), F.concat("column_name", F.lit("_2")))
+    all_cells = all_cells.withColumn("column_name", F.coalesce(own_name, "column_name"))
     merged = all_cells.groupBy("doc_id", "table_name", "node_id", "column_name").agg(
         F.array_sort(F.collect_list(F.struct("cpos", "value"))).alias("_v")
     )
@@ -234,7 +191,7 @@ def cells(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
     )
 
 
-def schema(nodes: DataFrame, tables: XmlTableSet, cell_frame: DataFrame | None = None) -> DataFrame:
+def schema(nodes: DataFrame, tables: DataFrame, cell_frame: DataFrame | None = None) -> DataFrame:
     """Column list of each table: ``_id``, parent keys, then cells in first-seen order."""
     c = cell_frame if cell_frame is not None else cells(nodes, tables)
     keys = parent_keys(nodes, tables).select(
@@ -252,8 +209,7 @@ def schema(nodes: DataFrame, tables: XmlTableSet, cell_frame: DataFrame | None =
         F.struct(F.lit(2).alias("g"), F.col("m.first").alias("first"), F.col("m.cpos").alias("cpos")).alias("o"),
         F.lit("TEXT").alias("col_type"),
     )
-    spark = nodes.sparkSession
-    id_cols = table_names_frame(spark, tables).select(
+    id_cols = tables.select(
         "table_name", F.lit("_id").alias("column_name"),
         F.struct(F.lit(0).alias("g"), F.lit(None).cast("struct<doc_id:bigint,_id:bigint>").alias("first"),
                  F.lit(None).cast("struct<g:int,i:int>").alias("cpos")).alias("o"),
@@ -266,7 +222,7 @@ def schema(nodes: DataFrame, tables: XmlTableSet, cell_frame: DataFrame | None =
     )
 
 
-def catalog(nodes: DataFrame, tables: XmlTableSet) -> DataFrame:
+def catalog(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Per (document, table): row count and the table's columns that occur in the document."""
     c = cells(nodes, tables)
     sch = schema(nodes, tables, c)
@@ -301,14 +257,5 @@ def table_paths_per_document(nodes: DataFrame) -> DataFrame:
     root_children = g.filter(F.col("depth") == 2).select("doc_id", "path")
     paths = repeated.unionByName(root_children).distinct()
     counts = g.groupBy("doc_id", "path").agg(F.count(F.lit(1)).alias("n_rows"))
-    order = [F.size("path"), F.array_join("path", "/")]
-    last = F.element_at("path", -1)
-    first_name = F.when(
-        F.row_number().over(Window.partitionBy("doc_id", last).orderBy(*order)) == 1, last
-    ).otherwise(F.array_join(F.slice("path", 2, F.size("path") - 1), "_"))
-    named = paths.withColumn("name0", first_name)
-    rank = F.row_number().over(Window.partitionBy("doc_id", F.lower("name0")).orderBy(*order))
-    named = named.withColumn(
-        "table_name", F.when(rank == 1, F.col("name0")).otherwise(F.concat("name0", F.lit("_"), rank.cast("string")))
-    )
+    named = name_tables(paths, ["doc_id"])
     return named.join(counts, ["doc_id", "path"]).select("doc_id", "table_name", F.col("n_rows").cast("long"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from docweave.functions import coerce, times
 from docweave.functions.text import sanitize_table_name
 from docweave.operators import json_tables, ocel_json, ocel_model
+from docweave.operators.names import folder_name
 from docweave.session import materialize, prepare
+from docweave.sinks import written
 from docweave.sources import documents
 from docweave.sources.json_nodes import json_nodes
 
@@ -119,6 +121,7 @@ def table_select_rename(spark: SparkSession, folder: str, mapping: dict[str, str
     unmapped tables are skipped.  The mapping is a small argument, broadcast."""
     import uuid
 
+    from docweave.plans import conversion
     from docweave.session import scratch_path
     from docweave.sinks import write_table
 
@@ -131,25 +134,35 @@ def table_select_rename(spark: SparkSession, folder: str, mapping: dict[str, str
         "doc_id", "table_name", new_name.alias("new_name"), "n_rows"
     )
     target = target or scratch_path(spark, f"renamed-{uuid.uuid4().hex}")
-    cells = json_tables.flatten(nodes).join(F.broadcast(chosen), "table_name")
-    rows = cells.groupBy("table_name", "doc_id", "row_ord").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("cells")
-    )
-    names = {r["table_name"]: r["new_name"] for r in selected.select("table_name", "new_name").distinct().collect()}
-    columns: dict[str, list[str]] = {}
+    cells = conversion.json_cells(nodes, json_tables.flatten(nodes)).join(F.broadcast(chosen), "table_name")
+    rows = conversion.by_table(conversion.row_maps(cells))
+    columns: dict[str, list[tuple[str, str]]] = {}
     for r in cells.select("table_name", "column_name").distinct().collect():
-        columns.setdefault(r["table_name"], []).append(r["column_name"])
-    for table, new in sorted(names.items()):
-        cols = sorted(columns.get(table, []))
-        wide = rows.filter(F.col("table_name") == table).select(
-            "doc_id", "row_ord", *[F.col("cells")[c].alias(c) for c in cols]
-        )
-        write_table(spark, wide, f"{target}/{new}", mode="append")
+        found = columns.setdefault(r["table_name"], [])
+        if r["column_name"] is not None:
+            found.append((r["column_name"], "TEXT"))
+    names = {r["table_name"]: r["new_name"] for r in chosen.select("table_name", new_name.alias("new_name")).collect()}
+    for table, found in sorted(columns.items()):
+        write_table(spark, conversion.wide(rows, table, found, ["doc_id", "row_key"]),
+                    f"{target}/{folder_name(names[table])}", mode="append")
     return selected
 
 
-def merge_append(spark: SparkSession, folder: str) -> DataFrame:
-    return json_tables.merge_append_schema(document_nodes(spark, folder))
+def merge_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append same-named JSON tables of all uploads, write each merged table, and return their columns."""
+    import uuid
+
+    from docweave.plans import conversion
+    from docweave.session import scratch_path
+
+    nodes = document_nodes(spark, folder)
+    cells, columns = conversion.generic_plan(nodes)
+    rows = conversion.by_table(conversion.row_maps(cells))
+    target = target or scratch_path(spark, f"merged-{uuid.uuid4().hex}")
+    for table, found in columns.items():
+        merged = conversion.wide(rows, table, found, ["doc_id"])
+        merged.write.mode("overwrite").parquet(f"{target}/{folder_name(table)}")
+    return json_tables.merge_append_schema(nodes)
 
 
 # --- event-log documents (JSON) ------------------------------------------------------
@@ -237,27 +250,34 @@ def ocel_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
     return all_logs(spark, folder).schema()
 
 
-def ocel_type_maps(spark: SparkSession, folder: str) -> DataFrame:
-    return all_logs(spark, folder).maps()
+def ocel_type_maps(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the table suffix of every type, events and objects apart."""
+    return written(spark, all_logs(spark, folder).maps(), "map_type", target, by="kind")
 
 
-def ocel_core_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ocel_core_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the ids and types of all events and objects."""
     logs = all_logs(spark, folder)
-    return ocel_model.core_tables(logs.events, logs.objects).drop("ord")
+    return written(spark, ocel_model.core_tables(logs.events, logs.objects).drop("ord"), "core", target, by="kind")
 
 
-def ocel_link_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return all_logs(spark, folder).links
+def ocel_link_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the links from events to objects and between objects."""
+    return written(spark, all_logs(spark, folder).links, "links", target, by="link_kind")
 
 
-def ocel_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ocel_event_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed attribute values of events, a folder for each event type."""
     logs = all_logs(spark, folder)
-    return ocel_model.event_tables(logs.events, logs.schema(), logs.maps())
+    rows = ocel_model.event_tables(logs.events, logs.schema(), logs.maps())
+    return written(spark, rows, "event_tables", target, by="table_name")
 
 
-def ocel_object_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ocel_object_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the attribute changes of objects, a folder for each object type."""
     logs = all_logs(spark, folder)
-    return ocel_model.object_tables(logs.objects, logs.schema(), logs.maps())
+    rows = ocel_model.object_tables(logs.objects, logs.schema(), logs.maps())
+    return written(spark, rows, "object_tables", target, by="table_name")
 
 
 def ocel_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,14 +285,6 @@ def ocel_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return ocel_model.catalog(logs.events, logs.objects, logs.links, logs.schema(), logs.maps())
 
 
-def _relational_counts(logs: LogDocuments) -> DataFrame:
-    schema = logs.schema()
-    maps = logs.maps()
-    core = ocel_model.core_tables(logs.events, logs.objects)
-    object_rows = ocel_model.object_tables(logs.objects, schema, maps)
-    return ocel_model.written_counts(core, logs.links, maps, None, object_rows, logs.events, schema)
-
-
 def convert_json_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Convert JSON log uploads to the relational and flat layouts; rows per relational table."""
     from docweave.plans import convert

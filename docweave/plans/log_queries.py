@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docweave.functions import times
 from docweave.operators import flat, log_analysis
 from docweave.session import prepare, scratch_path
-from docweave.sinks import write_tables
+from docweave.sinks import write_tables, written
 from docweave.sources.logdb import LogDatabase, read_log_folder
 
 
@@ -36,9 +36,9 @@ def flat_event_latest(spark: SparkSession, folder: str) -> DataFrame:
     return flat.event_latest(load_log(spark, folder))
 
 
-def flat_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat events table labelled with mapped type suffixes."""
-    return flat.flat_events(load_log(spark, folder), "mapped")
+def flat_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the flat events table labelled with mapped type suffixes."""
+    return written(spark, flat.flat_events(load_log(spark, folder), "mapped"), "events", target)
 
 
 def flat_events_raw_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,24 +46,28 @@ def flat_events_raw_labels(spark: SparkSession, folder: str) -> DataFrame:
     return flat.flat_events(load_log(spark, folder), "raw")
 
 
-def flat_event_object(spark: SparkSession, folder: str) -> DataFrame:
-    return flat.flat_event_object(load_log(spark, folder))
+def flat_event_object(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the links between events and objects, once for each pair."""
+    return written(spark, flat.flat_event_object(load_log(spark, folder)), "event_object", target)
 
 
-def flat_object_relations(spark: SparkSession, folder: str) -> DataFrame:
-    return flat.flat_object_relations(load_log(spark, folder))
+def flat_object_relations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the links between objects, once for each pair."""
+    return written(spark, flat.flat_object_relations(load_log(spark, folder)), "object_relations", target)
 
 
 def flat_latest_attrs(spark: SparkSession, folder: str) -> DataFrame:
     return flat.latest_attrs(load_log(spark, folder))
 
 
-def flat_objects(spark: SparkSession, folder: str) -> DataFrame:
-    return flat.flat_objects(load_log(spark, folder), "mapped")
+def flat_objects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the objects with their latest attribute values."""
+    return written(spark, flat.flat_objects(load_log(spark, folder), "mapped"), "objects", target)
 
 
-def flat_attr_history(spark: SparkSession, folder: str) -> DataFrame:
-    return flat.attr_history(load_log(spark, folder))
+def flat_attr_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the attribute changes of objects by second."""
+    return written(spark, flat.attr_history(load_log(spark, folder)), "object_attribute_history", target)
 
 
 def flat_constraints(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ def xml_table_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def xml_table_names(spark: SparkSession, folder: str) -> DataFrame:
     nodes = element_nodes(spark, folder)
-    return xml_tables.table_names_frame(spark, xml_tables.table_set(nodes))
+    return xml_tables.table_set(nodes).select("path", "table_name")
 
 
 def xml_parent_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,9 @@ import os
 import re
 import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library assumes.  Timestamps are compared and
 # rendered in UTC; AQE splits skewed shuffle partitions at run time.
@@ -101,11 +102,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def materialize(df):
-    """Cut lineage: write ``df`` once to the checkpoint folder and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` once as Parquet to the checkpoint folder and read it back.
 
-    Used for parsed intermediate tables that several branches of a job read, so
-    the parse runs once; the written copy survives the loss of executors.
+    Used for intermediate tables that several branches of a job read.  The written copy
+    survives the loss of executors, and each reader scans only the columns it needs.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,11 +9,15 @@ data is not scanned twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docweave.session import scratch_path
+
 REPORT_SCHEMA = "table_name string, row_count bigint, column_names array<string>"
 
 
@@ -57,6 +61,18 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "appe
     return int(observation.get.get("rows", 0))
 
 
+def written(spark: SparkSession, df: DataFrame, name: str, target: str | None = None, by: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of ``target``, replacing an earlier one, and return what was written.
+
+    With ``by``, each value of that column gets a folder of its own.  Without a target, a
+    fresh folder under the checkpoint folder is used.
+    """
+    path = f"{target or scratch_path(spark, f'written-{uuid.uuid4().hex}')}/{name}"
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str, mode: str = "append") -> DataFrame:
     """Write every table under ``target``; report rows written and column names."""
     report = []

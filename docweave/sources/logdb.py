@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 CORE_TABLES = ("event", "object", "event_object", "object_object", "event_map_type", "object_map_type")
 # Tables whose presence marks a database as an event log.
 REQUIRED_FOR_LOG = ("event", "object", "event_object", "event_map_type", "object_map_type")
-# A type map is schema-sized: one row per event or object type.  Beyond this many
-# types the map is treated as data and joined instead of collected.
-MAX_COLLECTED_TYPES = 100_000
 
 
 @dataclass
@@ -55,9 +52,7 @@ class LogDatabase:
         table = self.get(f"{kind}_map_type")
         if table is None:
             return []
-        rows = table.select("ocel_type", "ocel_type_map").limit(MAX_COLLECTED_TYPES + 1).collect()
-        if len(rows) > MAX_COLLECTED_TYPES:
-            raise ValueError(f"{kind}_map_type has more than {MAX_COLLECTED_TYPES} types")
+        rows = table.select("ocel_type", "ocel_type_map").distinct().collect()
         return [(r["ocel_type"], r["ocel_type_map"]) for r in rows]
 
     def detail_tables(self, kind: str) -> dict[str, DataFrame]:
