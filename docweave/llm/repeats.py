@@ -136,8 +136,9 @@ def repeated_spans(texts: DataFrame, kind: Kind) -> DataFrame:
         for group in whole_groups(batches, "key"):
             yield removed(group, kind)
 
-    keyed = texts.select("doc", "text").mapInArrow(keys, "doc long, key long")
-    again = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    # Counting ``doc`` reads both columns, so the count and the join share one shuffle.
+    keyed = texts.select("doc", "text").mapInArrow(keys, "doc long, key long").repartition("key")
+    again = keyed.groupBy("key").agg(F.count("doc").alias("n")).filter("n > 1").select("key")
     wanted = keyed.join(again, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
     found = texts.join(wanted, "doc").select("doc", "version", "text", "keys").mapInArrow(
         pieces, "key long, doc long, version long, begin long, windows long, body binary"
