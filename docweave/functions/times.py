@@ -47,6 +47,11 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(matches, instant)
 
 
+def iso_text(instant: Column | str) -> Column:
+    """A UTC ``timestamp`` as ISO text, with a fraction only where there is one."""
+    return F.regexp_replace(F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), r"\.?0*Z$", "Z")
+
+
 def instant_micros(text: Column | str) -> Column:
     """Usable time text to microseconds since the epoch (UTC), else NULL."""
     return F.unix_micros(parse_instant(text))

@@ -28,8 +28,8 @@ def numbered(df: DataFrame, keys: list[str], base: Column, order: list, name: st
     )
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     used = F.coalesce("_taken", F.array().cast("array<int>"))
-    free = F.array_except(F.sequence(F.lit(2), F.col("_rank") + F.size(used) + 1), used)
-    number = F.element_at(free, F.greatest(F.col("_rank") - 1, F.lit(1)))
+    # Each taken number up to the rank moves the rest up by one.
+    number = F.aggregate(F.array_sort(used), F.col("_rank"), lambda n, t: F.when((t >= 2) & (t <= n), n + 1).otherwise(n))
     unique = F.when(F.col("_rank") == 1, F.col("_base")).otherwise(F.concat_ws("_", "_base", number.cast("string")))
     return ranked.join(taken, group, "left").withColumn(name, unique).select(*df.columns, name)
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from docweave.functions import coerce, times
 from docweave.functions.text import sanitize_table_name
 from docweave.operators import json_tables, ocel_json, ocel_model
-from docweave.operators.names import folder_name
-from docweave.session import materialize, prepare
+from docweave.operators.names import file_columns, folder_name
+from docweave.session import input_state, materialize, prepare
 from docweave.sinks import written
 from docweave.sources import documents
 from docweave.sources.json_nodes import json_nodes
 
-_NODE_CACHE: dict[tuple[str, str], DataFrame] = {}
+_NODE_CACHE: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Node table of the JSON-format uploads of a folder, materialized once per session."""
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, input_state(spark, folder))
     if key not in _NODE_CACHE:
         docs = documents.of_format(uploads(spark, folder), "json")
         _NODE_CACHE[key] = materialize(json_nodes(docs))
@@ -201,12 +201,15 @@ class LogDocuments:
         return ocel_model.type_maps(self.schema())
 
 
-_LOG_CACHE: dict[tuple[str, str, str], LogDocuments] = {}
+_LOG_CACHE: dict[tuple[str, str, str, str], LogDocuments] = {}
 
 
-def materialized_logs(spark: SparkSession, key: tuple, build) -> LogDocuments:
-    """Record frames written once per session and input, then shared by every job."""
-    full_key = (spark.sparkContext.applicationId,) + key
+def materialized_logs(spark: SparkSession, key: tuple[str, str], build) -> LogDocuments:
+    """Record frames written once per session and input, then shared by every job.
+
+    ``key`` is the folder and a name for the frames.
+    """
+    full_key = (spark.sparkContext.applicationId, input_state(spark, key[0]), *key)
     if full_key not in _LOG_CACHE:
         logs = build()
         _LOG_CACHE[full_key] = LogDocuments(
@@ -318,18 +321,63 @@ def merge_keyed(spark: SparkSession, folder: str, target: str | None = None) ->
     return spark.read.parquet(target).select("kind", "ocel_id", "doc_id", "ocel_type")
 
 
+def first_log(docs: DataFrame, step: int = 16) -> DataFrame | None:
+    """Node table of the log with the smallest ``doc_id``; later documents are hardly parsed.
+
+    Documents are parsed in order of their ids, ``step`` of them first and then ever more.
+    """
+    rest = docs.filter(F.col("doc_id").isNotNull())
+    while (last := rest.select("doc_id").orderBy("doc_id").limit(step).agg(F.max("doc_id")).first()[0]) is not None:
+        roots = json_nodes(rest.filter(F.col("doc_id") <= last)).filter((F.col("shape") == "log") & (F.col("depth") == 0))
+        found = roots.agg(F.min("doc_id")).first()[0]
+        if found is not None:
+            return json_nodes(docs.filter(F.col("doc_id") == found))
+        rest, step = docs.filter(F.col("doc_id") > last), step * 8
+    return None
+
+
 def preview_source_table(spark: SparkSession, folder: str, table: str = "event", limit: int = 10) -> DataFrame:
-    """First records of one relational table of the JSON log with the smallest doc_id."""
-    if table not in ("event", "object"):
-        raise ValueError(f"unknown table: {table}")
-    nodes = document_nodes(spark, folder)
-    first_doc = nodes.filter((F.col("shape") == "log") & (F.col("depth") == 0)).agg(F.min("doc_id")).first()[0]
-    if first_doc is None:
+    """First rows of one relational table of the JSON log with the smallest doc_id.
+
+    ``table`` is a core table, a link table, a type map, or the table of one event or
+    object type (``event_<suffix>``, ``object_<suffix>``).  Times are ISO text.  Another
+    name raises ``ValueError``.
+    """
+    nodes = first_log(documents.of_format(uploads(spark, folder), "json"))
+    if nodes is None:
+        if table not in ocel_model.CORE_TABLES:
+            raise ValueError(f"unknown table: {table}")
         return spark.createDataFrame([], "ord int, ocel_id string, ocel_type string")
-    doc_nodes = nodes.filter(F.col("doc_id") == first_doc)
-    recs = ocel_json.events(doc_nodes) if table == "event" else ocel_json.objects(doc_nodes)
-    core = recs.filter(F.col("ocel_id").isNotNull() & (F.col("ocel_id") != ""))
-    return core.orderBy("ord").limit(limit).select("ord", "ocel_id", "ocel_type")
+    kind = table.split("_")[0]
+    if table in ("event", "object"):
+        records = ocel_json.events(nodes) if table == "event" else ocel_json.objects(nodes)
+        core = records.filter(F.col("ocel_id").isNotNull() & (F.col("ocel_id") != ""))
+        return core.orderBy("ord").limit(limit).select("ord", "ocel_id", "ocel_type")
+    if table in ("event_object", "object_object"):
+        links = ocel_json.links(nodes).filter(F.col("link_kind") == table)
+        return links.orderBy("_ord", "link_pos").limit(limit).select("source_id", "target_id", "qualifier")
+    logs = LogDocuments(ocel_json.events(nodes), ocel_json.objects(nodes), ocel_json.links(nodes), ocel_json.declared_types(nodes))
+    maps = logs.maps().filter(F.col("kind") == kind)
+    if table in ("event_map_type", "object_map_type"):
+        return maps.orderBy("ocel_type").limit(limit).select("ocel_type", "ocel_type_map")
+    shown = maps.filter(F.concat("kind", F.lit("_"), "ocel_type_map") == table).first()
+    if shown is None:
+        raise ValueError(f"unknown table: {table}")
+    of_type = F.col("ocel_type") == shown["ocel_type"]
+    if kind == "object":
+        rows = ocel_model.object_tables(logs.objects.filter(of_type), logs.schema(), maps)
+        value = F.coalesce(*[F.col(f"v_{t}").cast("string") for t in ("bigint", "double", "boolean", "string")], times.iso_text("v_timestamp"))
+        return rows.orderBy("ord", "entry").limit(limit).select(
+            "ocel_id", times.iso_text("ocel_time").alias("ocel_time"), "ocel_changed_field", value.alias("value"))
+    # the attributes of one type
+    names = [r["attr"] for r in logs.schema().filter((F.col("kind") == kind) & of_type & F.col("attr").isNotNull()).select("attr").collect()]
+    columns = file_columns(names, ["ocel_id", "ocel_time"])
+
+    def latest(name: str) -> Column:
+        return F.try_element_at(F.filter("attrs", lambda e: e["name"] == name), F.lit(-1))["value"]
+
+    return logs.events.filter(of_type).orderBy("ord").limit(limit).select(
+        "ocel_id", times.iso_text(times.parse_instant("time")).alias("ocel_time"), *[latest(a).alias(c) for a, c in columns.items()])
 
 
 # --- attribute typing over JSON documents ---------------------------------------------

@@ -74,18 +74,23 @@ def flat_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return log_analysis.flat_constraints(load_log(spark, folder))
 
 
+def stored_links(db: LogDatabase) -> DataFrame:
+    """The object end of every stored link between events and objects."""
+    return db.get("event_object").select(F.col("ocel_object_id").alias("obj_id"))
+
+
 def activity_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events and objects, and links, per mapped activity and object type."""
     db = load_log(spark, folder)
     return log_analysis.activity_object_type_counts(
-        flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db)
+        flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db), stored_links(db)
     )
 
 
 def approx_distinct_objects_per_activity(spark: SparkSession, folder: str) -> DataFrame:
     db = load_log(spark, folder)
     return log_analysis.approx_distinct_per_activity(
-        flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db)
+        flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db), stored_links(db)
     )
 
 

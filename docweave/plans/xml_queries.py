@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.operators import ocel_xml, xml_tables
-from docweave.session import materialize, prepare
+from docweave.session import input_state, materialize, prepare
 from docweave.sources import documents
 from docweave.sources.xml_nodes import xml_nodes
 
-_NODE_CACHE: dict[tuple[str, str], DataFrame] = {}
+_NODE_CACHE: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def element_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Element table of the XML-format uploads of a folder, materialized once per session."""
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, input_state(spark, folder))
     if key not in _NODE_CACHE:
         prepare(spark)
         docs = documents.of_format(documents.read_uploads(spark, folder), "xml")

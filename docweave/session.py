@@ -102,6 +102,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def input_state(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("raw_docs", "archives")) -> str:
+    """Size, file count and time of a folder's source tables; another value means changed input."""
+    found = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            summary = files.getContentSummary(path)
+            found.append(f"{table}:{summary.getLength()}:{summary.getFileCount()}:{files.getFileStatus(path).getModificationTime()}")
+    return " ".join(found)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` once as Parquet to the checkpoint folder and read it back.
 

@@ -93,6 +93,19 @@ def test_sqlite_scan_is_partitioned_by_rowid(spark, tmp_path):
     assert df.agg(F.count("*"), F.sum("id")).first() == (1000, sum(range(1000)))
 
 
+def test_sqlite_gaps_between_rowids_make_no_partitions(spark, tmp_path):
+    path = os.path.join(tmp_path, "gaps.db")
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE t (id INTEGER PRIMARY KEY)")
+    ids = [-5, 1, 2, 9 * 10**15, 2**63 - 1]
+    con.executemany("INSERT INTO t VALUES (?)", [(i,) for i in ids])
+    con.commit()
+    con.close()
+    df = sqlite.read_table(spark, [path], "t", rows_per_partition=100)
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted(r["id"] for r in df.collect()) == ids
+
+
 def test_append_matches_columns_by_name(spark, tmp_path):
     target = os.path.join(tmp_path, "t")
     write_table(spark, spark.createDataFrame([(1, "a")], "k bigint, v string"), target)
@@ -108,7 +121,7 @@ def test_append_matches_columns_by_name(spark, tmp_path):
 def test_streams_equal_batch_results(spark, tmp_path):
     docs = [
         (1, "log1.json", JSON_LOG),
-        (2, "log2.json", JSON_LOG.replace('"e1"', '"e9"')),
+        (2, "log2.json", JSON_LOG.replace('"b1"', '"b9"')),
         (3, "t.json", '{"t": [{"a": 1}]}'),
         (4, "bad.json", "{"),
     ]
@@ -126,8 +139,8 @@ def test_streams_equal_batch_results(spark, tmp_path):
     q = ingest.start_log_upsert(stream, f"{tmp_path}/keyed", f"{tmp_path}/ck2")
     q.awaitTermination()
     keyed = sorted(tuple(r) for r in ingest.read_keyed(spark, f"{tmp_path}/keyed").collect())
-    assert keyed == [("event", "e1", 1, "Register"), ("event", "e9", 2, "Register"),
-                     ("object", "o1", 1, "Order"), ("object", "o2", 1, "Order")]
+    assert keyed == [("event", "b1", 1, "Brew"), ("event", "b9", 2, "Brew"), ("event", "t1", 1, "Taste"),
+                     ("object", "cellar-1", 1, "Cellar"), ("object", "keg-7", 1, "Keg")]
     # a restart from the checkpoint changes nothing
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
     ingest.start_log_upsert(stream, f"{tmp_path}/keyed", f"{tmp_path}/ck2").awaitTermination()
