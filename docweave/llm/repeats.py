@@ -83,7 +83,31 @@ def window_runs(units: Units, kind: Kind) -> tuple[np.ndarray, np.ndarray, np.nd
     parts = -(-size // LONGEST_RUN)
     begins = np.repeat(begins, parts) + stretch(parts) * LONGEST_RUN
     size = np.diff(np.append(begins, len(at)))
-    return text[begins], at[begins], size, (keys[begins] >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    return text[begins], at[begins], size, short(keys[begins])
+
+
+def smallest_grams(units: Units, kind: Kind) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram that is the smallest of a window, as (text, key).
+
+    Equal windows have it at different places, also within one run, as in periodic text.
+    """
+    width = kind.window - kind.gram + 1
+    if len(units.grams) < width:
+        return (np.zeros(0, np.int64),) * 2
+    least = np.zeros(len(units.grams) + width - 1, np.uint64)
+    inner = least[width - 1 : len(units.grams)]
+    inner[:] = least_of(units.grams, width)
+    for k in range(1, kind.window):  # windows that reach into the next text
+        ends = units.starts[1:-1] - k
+        inner[ends[(ends >= 0) & (ends < len(inner))]] = 0
+    # No window around a gram has a larger minimum than the gram itself.
+    places = np.flatnonzero(~least_of(~least, width) == units.grams)
+    return np.searchsorted(units.starts, places, "right") - 1, short(units.grams[places])
+
+
+def short(grams: np.ndarray) -> np.ndarray:
+    """The first ``KEY_BITS`` of each hash."""
+    return (grams >> np.uint64(64 - KEY_BITS)).astype(np.int64)
 
 
 def merged(owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,13 +131,16 @@ def repeated_spans(texts: DataFrame, kind: Kind) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, _, _, key = window_runs(kind.split(batch.column("text")), kind)
+            units = kind.split(batch.column("text"))
             if kind.across:  # repeats within one text don't matter
-                order = np.lexsort((key, text))
-                text, key = text[order], key[order]
-                new = np.ones(len(key), bool)
-                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-                text, key = text[new], key[new]
+                (text, _, _, key), most = window_runs(units, kind), 1
+            else:  # two rows of a text show that its key occurs again
+                (text, key), most = smallest_grams(units, kind), 2
+            order = np.lexsort((key, text))
+            text, key = text[order], key[order]
+            new = np.ones(len(key), bool)
+            new[most:] = (key[most:] != key[:-most]) | (text[most:] != text[:-most])
+            text, key = text[new], key[new]
             yield pa.record_batch({"doc": batch.column("doc").take(pa.array(text)), "key": pa.array(key)})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,17 +107,32 @@ def test_shared_lines(odd_documents, documents, no_documents, batches):
     assert line_dedup.without_shared_lines(no_documents).count() == 0
 
 
-def test_repeated_words(odd_documents, documents, no_documents):
+def without_repeated_passages(documents):
     texts = [WORD.findall(text or "") for _, text in documents]
     starts = Counter(tuple(t[k : k + 35]) for t in texts for k in range(len(t) - 34))
     expected = Counter()
     for (doc_id, _), words in zip(documents, texts):
         gone = {k + j for k in range(len(words) - 34) if starts[tuple(words[k : k + 35])] > 1 for j in range(35)}
         expected[(doc_id, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))] += 1
-    assert rows(substring_trees.without_repeated_words(odd_documents)) == expected
+    return expected
+
+
+def test_repeated_words(odd_documents, documents, no_documents):
+    assert rows(substring_trees.without_repeated_words(odd_documents)) == without_repeated_passages(documents)
     assert substring_trees.without_repeated_words(no_documents).count() == 0
 
 
+def test_words_that_repeat_within_one_periodic_passage(spark):
+    # Made-up texts; no two share a word.
+    sizes = [(period, size) for period in (1, 7, 30) for size in (35, 36, 42, 64, 65, 66, 150, 290)]
+    texts = [" ".join(f"w{k}x{i % period}" for i in range(size)) for k, (period, size) in enumerate(sizes)]
+    texts += [" ".join(f"before{i}" for i in range(50)) + " " + texts[-2].replace("w", "v") + " after" * 3]
+    expected = without_repeated_passages(list(enumerate(texts)))
+    assert expected[(22, 150, 150, "")] == 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert rows(substring_trees.without_repeated_words(docs)) == expected
+
+
 def test_repeated_bytes(odd_documents, documents, no_documents):
     first = {}
     data = [(NONE if i is None else i, (text or "").encode()) for i, text in documents]
