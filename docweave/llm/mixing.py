@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ GOLDEN = 0.6180339887498949  # the golden ratio's fractional part
 PARTS = 1024
 # Blocks have MOST_BLOCK_WORDS words, or fewer in small mixes to get SLOTS of them.
 MOST_BLOCK_WORDS, LEAST_BLOCK_WORDS, SLOTS = 1024, 16, 1 << 17
+# A source with a smaller target than this many blocks has smaller blocks that add up to its target.
+FEW_BLOCKS = 64
 
 
 def words_in(text: Column) -> Column:
@@ -62,12 +66,15 @@ def schedule(targets: DataFrame, block: int, cells: int = 1024) -> DataFrame:
 
     Slot ``i`` has the golden-ratio point ``frac(i * phi)``; its source is the one whose
     stretch of the cumulated targets holds the point, so every stretch of the schedule
-    follows the targets closely.  The slots of a source take its blocks in order.
+    follows the targets closely.  The slots of a source take its blocks in order.  A
+    stretch has room for two blocks at least: neighbouring points are less than that
+    apart, so each source with a target gets a slot.
     """
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    slots = max(round(total / block), 0)
-    high = F.sum("target").over(Window.orderBy("number")) / max(total, 1.0)
-    stretches = targets.select("number", (high - F.col("target") / max(total, 1.0)).alias("low"), high.alias("high")).filter("low < high")
+    wide = targets.filter("target > 0").select("number", F.greatest("target", F.lit(2.0 * block)).alias("width"))
+    total = wide.agg(F.sum("width")).first()[0] or 0.0
+    slots = math.ceil(total / block)
+    high = F.sum("width").over(Window.orderBy("number")) / max(total, 1.0)
+    stretches = wide.select("number", (high - F.col("width") / max(total, 1.0)).alias("low"), high.alias("high"))
     # Points and stretches meet by the cell of [0, 1) they lie in.
     last = F.least(F.floor(F.col("high") * cells), F.lit(cells - 1))
     celled = stretches.withColumn("cell", F.explode(F.sequence(F.least(F.floor(F.col("low") * cells), last), last)))
@@ -91,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     The documents of a source stand in hashed order, again and again up to ``limit``
     times, and are cut into blocks of equal numbers of words, one for each slot that the
-    schedule gives the source.  Null and blank texts have size 0.  Repeated rows and rows
+    schedule gives the source; sources with a small target have smaller blocks.  Null and blank texts have size 0.  Repeated rows and rows
     without an id are documents of their own.  Equal input gives an equal mix.
     """
     ready(docs.sparkSession)
@@ -105,18 +112,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     total = targets.agg(F.sum("target")).first()[0] or 0
     block = int(min(MOST_BLOCK_WORDS, max(LEAST_BLOCK_WORDS, total // SLOTS)))
 
-    sized = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    slots = stored(schedule(targets, block), "schedule")
+    few, most = F.col("target") < FEW_BLOCKS * block, F.floor(limit * F.col("source_size"))
+    cuts = targets.join(slots.groupBy("number").agg(F.count("slot").alias("slots")), "number", "left").select(
+        "number", F.col("source").alias("_source"), "source_size", "target",
+        F.when(few, F.ceil(F.col("target") / F.col("slots"))).otherwise(block).alias("width"),
+        F.when(few, F.least(F.ceil("target"), most)).otherwise(most).alias("most"),
+    )
+
+    sized = sizes.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
     order = F.xxhash64("doc_id", "version")
     shuffled = sized.withColumn("order", order).withColumn("part", F.pmod("order", F.lit(PARTS)))
     placed = starts(shuffled.filter("size > 0"), "size", ["order", "row"])
     again = placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(int(-(-limit // 1)) - 1))))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
-    end = F.least(begin + F.col("size"), F.floor(limit * F.col("source_size")))
-    cut = again.select("row", "number", begin.alias("begin"), end.alias("end")).filter("begin < end")
-    blocks = cut.withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block))))
-    overlap = F.least("end", (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block)
+    cut = again.select("row", "number", "width", begin.alias("begin"), F.least(begin + F.col("size"), "most").alias("end")).filter("begin < end")
+    width = F.col("width")
+    blocks = cut.withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width))))
+    overlap = F.least("end", (F.col("block") + 1) * width) - F.greatest("begin", F.col("block") * width)
     taken = (
-        blocks.join(schedule(targets, block), ["number", "block"])
+        blocks.join(slots, ["number", "block"])
         .groupBy("row").agg(F.sum(overlap).alias("taken"), F.min("slot").alias("first_slot"))
     )
     return sized.join(taken, "row", "left").select(

@@ -165,6 +165,17 @@ def test_mix_follows_its_targets(odd_documents, documents, no_documents):
     assert mixing.mix_sources(no_documents).count() == 0
 
 
+def test_small_sources_keep_their_share_of_a_large_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 1)  # blocks as long as in a large mix
+    texts = [(k, "word " * 5000, "large") for k in range(60)] + [(100 + k, "word " * (k + 1), f"small{k // 2}") for k in range(100)]
+    result = mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in result:
+        taken[r.source_size, r.target] += r.taken
+    assert len(taken) == 51
+    assert all(abs(n - target) <= (1 if size < 1000 else 3 * 1024) for (size, target), n in taken.items())
+
+
 def test_source_targets_fill_up_by_weight(spark):
     sizes = {"a": 10, "b": 1000, "c": 70, None: 400}
     found = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), (5, 2, 1), 1.5, 2.0).collect()}
