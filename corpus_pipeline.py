@@ -12,15 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm import decontaminate, line_dedup, mixing, simhash, toxicity
-from docweave.llm.features import in_fold
+from docweave.llm.features import in_fold, labelled_sample
 from docweave.llm.queries import table
 from docweave.llm.tables import ready, stored
 
+LABELLED = 20_000  # labels that the toxicity model learns from, at most
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model rates below 0.3."""
-    score = toxicity.toxicity_score(docs, table(spark, sf_dir, "labels"), ~in_fold("doc_id", 4, 2))
-    return docs.filter(score < 0.3)
+    """Documents that the toxicity model rates below 0.3.
+
+    Without any labelled document there is no model, so neither keeping nor dropping
+    the documents would be right: this is an error.
+    """
+    labels, usable = table(spark, sf_dir, "labels"), ~in_fold("doc_id", 4, 2)
+    if labelled_sample(docs, labels, "toxic", usable, LABELLED).isEmpty() and not docs.isEmpty():
+        raise ValueError(f"No document has a usable toxicity label in {sf_dir}/labels.parquet, so toxic documents cannot be told from others")
+    return docs.filter(toxicity.toxicity_score(docs, labels, usable, LABELLED) < 0.3)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

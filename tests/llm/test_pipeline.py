@@ -35,3 +35,13 @@ def test_decisions_take_effect(spark, folder, odd_documents):
     assert rows and all(r.taken > 0 for r in rows)
     assert not any(leaked.lower() in (r.text or "").lower() for r in rows)
     assert len({r.text for r in rows}) == len(rows)
+
+
+def test_documents_without_labels_are_an_error(spark, folder, tmp_path):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    for name, unusable in {"empty": labels.limit(0), "others": labels.withColumn("doc_id", F.col("doc_id") + 1000)}.items():
+        unusable.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        with pytest.raises(ValueError, match="usable toxicity label"):
+            corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}")
+        assert corpus_pipeline.drop_toxic(spark, docs.limit(0), f"{tmp_path}/{name}").count() == 0
