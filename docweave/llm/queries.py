@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import decontaminate, line_dedup, mixing, quality, simhash, substring_arrays, substring_trees, token_counts, toxicity, vectors
+from docweave.llm import (
+    decontaminate, line_dedup, manifest, mixing, quality, simhash, substring_arrays, substring_trees, token_counts, token_files,
+    toxicity, vectors, whitening,
+)
+from docweave.llm.features import in_fold
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +69,30 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, exactly or with up to a tenth of it changed."""
     return decontaminate.contaminated_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 main components of each embedding, uncorrelated and with variance one."""
+    return whitening.whitened_vectors(table(spark, folder, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as files of token ids and reads back where each one lies, with a checksum."""
+    return token_files.tokenized_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs that documents belong to the dataset, tried on rows of which a third had their text changed.
+
+    A third of the documents, chosen by their ids, get their text in lower case after the manifest
+    is made; ``verified`` is false where that changed anything.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    seen = F.when(in_fold("doc_id", 3, 0), lowered).otherwise(F.col("text"))
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "lang", manifest.leaf_hash(*fields, "text").alias("leaf"), manifest.leaf_hash(*fields, seen).alias("seen")
+    )
+    return manifest.manifest(leaves, "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_hash("proof").alias("proof_sha256"), manifest.folded("seen", "proof").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
