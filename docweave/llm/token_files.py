@@ -4,14 +4,15 @@ A file is in the Arrow IPC file format.  Each row is a sequence of fixed length
 the same length, so sequence ``i`` lies at a known place: a reader maps the file into memory and
 takes it without copying or decoding anything (``Sequences``).
 
-* ``ids``: fixed-size list of unsigned 32-bit token ids.
-* ``mask``: fixed-size list of bytes: ``TOKEN``, ``LAST`` (the last id of a document) or ``PADDING``,
-  which only fills the last sequence of a file.
+* ``ids``: fixed-size list of token ids, unsigned integers of 16 bits if the vocabulary fits, else of 32.
+* ``mask``: fixed-size list of bits, set but for the padding that fills the last sequence of a file.
+* ``last``: fixed-size list of bits, set at the last id of each document.
 * ``documents``: the ids of the documents that end in the sequence.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -24,9 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docweave.llm.encoder import Encoder
 from docweave.llm.tables import ready, scratch, stored
 
-PADDING, TOKEN, LAST = 0, 1, 2
 BATCH_ROWS = 256  # sequences of a record batch; a reader without memory mapping loads one at a time
 
 
@@ -40,58 +41,62 @@ def opened(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
 
 
-def schema(length: int) -> pa.Schema:
-    return pa.schema([
-        pa.field("ids", pa.list_(pa.field("item", pa.uint32(), False), length), False),
-        pa.field("mask", pa.list_(pa.field("item", pa.uint8(), False), length), False),
-        pa.field("documents", pa.list_(pa.int64()), False),
-    ])
+def id_type(tokenizer_json: str, end_id: int) -> np.dtype:
+    """The narrowest type for all ids of a tokenizer."""
+    parts = json.loads(tokenizer_json)
+    listed = parts["model"]["vocab"]
+    largest = max(end_id, len(listed), *(listed.values() if isinstance(listed, dict) else ()), *(t["id"] for t in parts["added_tokens"]))
+    return np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
+
+
+def bits(values: np.ndarray) -> pa.Array:
+    return pa.array(values, pa.bool_())
 
 
 class SequenceWriter:
     """Packs the ids of documents one after another into sequences, and writes full batches."""
 
-    def __init__(self, sink: pa.NativeFile, length: int, batch_rows: int):
-        self.length, self.batch_rows, self.schema = length, batch_rows, schema(length)
+    def __init__(self, sink: pa.NativeFile, ids: np.dtype, length: int, batch_rows: int):
+        self.length, self.batch_rows = length, batch_rows
+        fixed = {"ids": pa.from_numpy_dtype(ids), "mask": pa.bool_(), "last": pa.bool_()}
+        fields = [pa.field(name, pa.list_(pa.field("item", kind, False), length), False) for name, kind in fixed.items()]
+        self.schema = pa.schema([*fields, pa.field("documents", pa.list_(pa.int64()), False)])
         self.writer = pa.ipc.new_file(sink, self.schema)
-        self.ids, self.mask, self.documents = [], [], []
+        self.ids, self.last, self.documents = [], [], []
         self.held = self.total = 0
 
     def add(self, documents: list[int | None], ids: np.ndarray, ends: np.ndarray) -> None:
         """Documents whose last ids lie just before ``ends``."""
-        mask = np.full(len(ids), TOKEN, np.uint8)
-        mask[ends - 1] = LAST
+        last = np.zeros(len(ids), bool)
+        last[ends - 1] = True
         self.ids.append(ids)
-        self.mask.append(mask)
+        self.last.append(last)
         self.documents += documents
         self.held += len(ids)
         self.total += len(ids)
-        full = self.held // (self.length * self.batch_rows)
+        full = self.held // (self.length * self.batch_rows) * self.length * self.batch_rows
         if full:
-            self.flush(full * self.batch_rows)
-
-    def flush(self, rows: int) -> None:
-        ids, mask = np.concatenate(self.ids), np.concatenate(self.mask)
-        cut = rows * self.length
-        for at in range(0, rows, self.batch_rows):
-            part = slice(at * self.length, min(at + self.batch_rows, rows) * self.length)
-            marks = mask[part].reshape(-1, self.length)
-            ends = np.append(0, np.cumsum((marks == LAST).sum(axis=1)))
-            self.writer.write_batch(pa.record_batch([
-                pa.FixedSizeListArray.from_arrays(pa.array(ids[part]), type=self.schema.field("ids").type),
-                pa.FixedSizeListArray.from_arrays(pa.array(mask[part]), type=self.schema.field("mask").type),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.documents[: ends[-1]], pa.int64())),
-            ], schema=self.schema))
-            self.documents = self.documents[ends[-1]:]
-        self.ids, self.mask, self.held = [ids[cut:]], [mask[cut:]], self.held - cut
+            self.flush(full)
+
+    def flush(self, size: int) -> None:
+        """Write the first ``size`` ids held."""
+        ids, last = np.concatenate(self.ids), np.concatenate(self.last)
+        step = self.length * self.batch_rows
+        for at in range(0, size, step):
+            part = slice(at, min(at + step, size))
+            padding = np.zeros(-(part.stop - at) % self.length, ids.dtype)
+            ends = np.concatenate([last[part], padding.astype(bool)])
+            count = np.append(0, np.cumsum(ends.reshape(-1, self.length).sum(axis=1)))
+            values = [pa.array(np.concatenate([ids[part], padding])), bits(np.arange(len(ends)) < part.stop - at), bits(ends)]
+            columns = [pa.FixedSizeListArray.from_arrays(v, type=f.type) for v, f in zip(values, self.schema)]
+            names = pa.array(self.documents[: count[-1]], pa.int64())
+            self.writer.write_batch(pa.record_batch([*columns, pa.ListArray.from_arrays(pa.array(count, pa.int32()), names)], schema=self.schema))
+            self.documents = self.documents[count[-1]:]
+        self.ids, self.last, self.held = [ids[size:]], [last[size:]], self.held - size
 
     def close(self) -> None:
         if self.held:
-            missing = -self.held % self.length
-            self.ids.append(np.zeros(missing, np.uint32))
-            self.mask.append(np.full(missing, PADDING, np.uint8))
-            self.held += missing
-            self.flush(self.held // self.length)
+            self.flush(self.held)
         self.writer.close()
 
 
@@ -109,11 +114,12 @@ class Sequences:
     def __len__(self) -> int:
         return self.rows
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if not 0 <= i < self.rows:
             raise IndexError(i)
         batch, at = self.file.get_batch(i // self.batch_rows), i % self.batch_rows * self.length
-        return tuple(batch.column(name).values.to_numpy()[at : at + self.length] for name in ("ids", "mask"))
+        ids, mask = (batch.column(name).values.slice(at, self.length) for name in ("ids", "mask"))
+        return ids.to_numpy(), mask
 
 
 def write_token_files(
@@ -132,36 +138,25 @@ def write_token_files(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    run = uuid.uuid4().hex[:12]
+    kind, run = id_type(tokenizer_json, end_id), uuid.uuid4().hex[:12]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs the tasks side by side; more threads in each would only take more memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         batches = (b for b in batches if b.num_rows)
         batch = next(batches, None)
         if batch is None:
             return
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encode = Encoder(tokenizer_json)
         shard, count = TaskContext.get().partitionId(), 0
         system, path = opened(folder)
         system.create_dir(path, recursive=True)
         name = f"tokens-{run}-{shard:06d}.arrow"
         part = f"{path}/_{name}.{TaskContext.get().taskAttemptId()}"
         with system.open_output_stream(part) as sink:
-            writer = SequenceWriter(sink, length, batch_rows)
+            writer = SequenceWriter(sink, kind, length, batch_rows)
             while batch is not None:
-                coded = tokenizer.encode_batch_fast(batch.column("text").to_pylist(), add_special_tokens=False)
-                ends = np.cumsum([len(c) + 1 for c in coded])
-                ids = np.full(ends[-1], end_id, np.uint32)
-                for c, end in zip(coded, ends):
-                    ids[end - 1 - len(c) : end - 1] = c.ids
-                writer.add(batch.column("doc_id").to_pylist(), ids, ends)
+                ids, ends = encode(batch.column("text"))
+                writer.add(batch.column("doc_id").to_pylist(), np.insert(ids.astype(kind), ends, end_id), ends + np.arange(1, len(ends) + 1))
                 count += batch.num_rows
-                del coded
                 batch = next(batches, None)
             writer.close()
         system.move(part, f"{path}/{name}")
@@ -192,9 +187,9 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 with pa.ipc.open_file(system.open_input_file(f"{path}/{name}")) as file:
                     for k in range(file.num_record_batches):
                         batch = file.get_batch(k)
-                        ids, mask = (batch.column(c).values.to_numpy() for c in ("ids", "mask"))
-                        ids = ids[: np.count_nonzero(mask)].astype("<u4", copy=False)
-                        ends, begin, found = np.flatnonzero(mask == LAST) + 1, 0, []
+                        ids = batch.column("ids").values.slice(0, batch.column("mask").values.true_count).to_numpy().astype("<u4")
+                        last = batch.column("last").values.to_numpy(zero_copy_only=False)
+                        ends, begin, found = np.flatnonzero(last) + 1, 0, []
                         for end in ends.tolist():
                             n = size + end - begin
                             found.append((start, n, zlib.crc32(ids[begin:end], checksum)))

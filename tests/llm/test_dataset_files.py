@@ -2,14 +2,16 @@
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docweave.llm import manifest, token_files, whitening
+from docweave.llm import encoder, manifest, token_files, whitening
 
 
 def sha(*texts):
@@ -80,14 +82,28 @@ def test_token_files(spark, odd_documents, tmp_path, length, batch):
         sequences = token_files.Sequences(f"{folder}/{file.file}")
         assert all(len(sequences[i][0]) == length for i in range(0, len(sequences), 97))
         last, mask = sequences[len(sequences) - 1]
-        assert not last.flags.owndata and file.tokens == (len(sequences) - 1) * length + np.count_nonzero(mask)
+        assert not last.flags.owndata and file.tokens == (len(sequences) - 1) * length + mask.true_count
         with pytest.raises(IndexError):
             sequences[len(sequences)]
-        every += [part[0][part[1] > 0] for part in (sequences[i] for i in range(len(sequences)))]
+        every += [part[0][: part[1].true_count] for part in (sequences[i] for i in range(len(sequences)))]
     assert np.array_equal(np.concatenate(every), np.concatenate(ids))
     assert sorted(os.listdir(folder)) == sorted(f.file for f in files.collect())
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_pieces(name):
+    """Made-up texts with all kinds of white space and signs beside blanks."""
+    rnd = random.Random(8)
+    signs = ["a", "Wort", "é", "ß", " ", " ", "  ", "\u00a0", "\u2003", "\x85", "\x1c", "\n", "\t", "'s", "'", "12", "€", "漢字", "<|endoftext|>", "-", "я", "x" * 40]
+    texts = ["".join(rnd.choice(signs) for _ in range(rnd.randint(0, 60))) for _ in range(800)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer, encode = Tokenizer.from_file(path), encoder.Encoder(open(path, encoding="utf-8").read())
+    for part in (pa.array(["skipped", *texts])[1:401], pa.array(texts[400:]), pa.array([], pa.string())):
+        ids, ends = encode(part)
+        found = [ids[a:b].tolist() for a, b in zip([0, *ends], ends)]
+        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in part.to_pylist()]
+
+
 def test_token_files_without_rows(no_documents):
     assert token_files.tokenized_documents(no_documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
 
