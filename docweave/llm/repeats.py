@@ -4,6 +4,7 @@ Every window (a fixed number of words or bytes) gets the smallest hash among the
 grams in it as its key.  Equal windows have equal keys, and neighbouring windows mostly
 share one, so a text has few keys.  Texts are compared only where a key occurs again:
 such runs of windows are sent to the task of their key, which compares them in full.
+Of texts that are equal as a whole, one is compared with others.
 """
 
 from __future__ import annotations
@@ -126,8 +127,26 @@ def merged(owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return owner[first], begin[first], (reach - shift)[last]
 
 
+def marked_copies(texts: DataFrame, kind: Kind) -> DataFrame:
+    """Add ``whole``, texts of which every window goes as others are equal, and ``compared``, one of equal texts.
+
+    Joined by ``doc`` alone, like all that follows, so that the texts are shuffled once.
+    """
+    digests = stored(texts.select("doc", "version", F.md5("text").alias("digest")), "text-digests")
+    same = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    found = digests.join(same, "digest")
+    later = F.col("doc") > F.col("first")
+    whole = later if kind.across else F.lit(True)
+    copies = found.select("doc", F.struct("version", whole.alias("whole"), (~later).alias("compared")).alias("copy"))
+    copies = stored(copies.groupBy("doc").agg(F.collect_set("copy").alias("copies")), "text-copies")
+    own = F.filter("copies", lambda c: c["version"] == F.col("version"))[0]
+    return texts.join(copies, "doc", "left").select(
+        "doc", "version", "text", F.coalesce(own["whole"], F.lit(False)).alias("whole"), F.coalesce(own["compared"], F.lit(True)).alias("compared")
+    )
+
+
 def repeated_spans(texts: DataFrame, kind: Kind) -> DataFrame:
-    """``doc, spans``: the units to remove of all texts of a document, with the ``version`` of each."""
+    """``doc, spans``: the units to remove of all compared texts of a document, with the ``version`` of each."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,8 +182,9 @@ def repeated_spans(texts: DataFrame, kind: Kind) -> DataFrame:
         for group in whole_groups(batches, "key"):
             yield removed(group, kind)
 
-    # Counting ``doc`` reads both columns, so the count and the join share one shuffle.
-    keyed = texts.select("doc", "text").mapInArrow(keys, "doc long, key long").repartition("key")
+    texts = texts.filter("compared")
+    # Both uses of the keys have the same columns and filters, so they share one shuffle.
+    keyed = texts.select("doc", "text").mapInArrow(keys, "doc long, key long").filter("doc IS NOT NULL AND key IS NOT NULL").repartition("key")
     again = keyed.groupBy("key").agg(F.count("doc").alias("n")).filter("n > 1").select("key")
     wanted = keyed.join(again, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
     found = texts.join(wanted, "doc").select("doc", "version", "text", "keys").mapInArrow(
@@ -219,23 +239,25 @@ def cut_texts(docs: DataFrame, kind: Kind, kept: Callable[[pa.Array, np.ndarray,
     ``kept(texts, text, begin, end)`` returns what stays of each text, given the spans of
     units that go.
     """
-    texts = identified(docs)
+    texts = marked_copies(identified(docs), kind)
 
     @F.arrow_udf("struct<n_units: long, n_removed: long, n_spans: long, kept: binary>")
-    def cut(text: pa.Array, version: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(text: pa.Array, version: pa.Array, whole: pa.Array, spans: pa.Array) -> pa.Array:
         flat = spans.flatten()
         of, begin, end = (flat.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("version", "begin", "end"))
         size = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
         owner = np.repeat(np.arange(len(spans)), size)
         own = of == version.to_numpy(zero_copy_only=False)[owner]
-        owner, begin, end = merged(owner[own], begin[own], end[own])
         units = np.diff(kind.split(text).starts)
+        gone = np.flatnonzero(whole.to_numpy(zero_copy_only=False) & (units >= kind.window))
+        owner, begin, end = merged(
+            np.append(owner[own], gone), np.append(begin[own], np.zeros(len(gone), np.int64)), np.append(end[own], units[gone])
+        )
         gone = np.bincount(owner, weights=end - begin, minlength=len(text)).astype(np.int64)
         return pa.StructArray.from_arrays(
             [pa.array(units), pa.array(gone), pa.array(np.bincount(owner, minlength=len(text))), pa.array(kept(text, owner, begin, end), pa.binary())],
             ["n_units", "n_removed", "n_spans", "kept"],
         )
 
-    # Joined by ``doc`` alone, like the keys, so that both joins share one shuffle of the texts.
     joined = texts.join(repeated_spans(texts, kind), "doc", "left")
-    return joined.select("doc", cut("text", "version", "spans").alias("cut")).select("doc", "cut.*")
+    return joined.select("doc", cut("text", "version", "whole", "spans").alias("cut")).select("doc", "cut.*")
