@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-KNOWN_PIECES, KNOWN_CHARACTERS = 100_000, 32  # a task remembers so many pieces, each of at most so many characters
+KNOWN_PIECES, KNOWN_IDS = 600_000, 6_000_000  # what a Python worker remembers at most between batches
+JOINED = 2000  # pieces that are encoded as one text
 
 
 def independent_at_blanks(tokenizer_json: str) -> bool:
@@ -59,25 +61,55 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_piece = independent_at_blanks(tokenizer_json)
-        self.known: dict[str, np.ndarray] = {}
-
-    def encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(c.ids, np.uint32) for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids if self.by_piece else []
+        self.known: dict[str, int] = {}  # places in ``starts``, where the ids of each piece start
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def forget(self, latest: list[str]) -> None:
+        for piece in latest:
+            del self.known[piece]
+        self.starts = self.starts[: len(self.known) + 1].copy()
+        self.ids = self.ids[: self.starts[-1]].copy()
+
+    def remember(self, pieces: list[str]) -> None:
+        """Encode new pieces: single words many at a time, as lines of one text, and all others alone.
+
+        A line end beside a word, or before the blank of the next one, always has an id of its own.
+        """
+        words, others = [], []
+        for piece in pieces:
+            word = piece[1:] if piece[:1] == " " else piece
+            (words if len(self.line_end) == 1 and word and word.strip() == word and "\n" not in word else others).append(piece)
+        found, sizes = [], []
+        lines = ["\n".join(words[at : at + JOINED]) for at in range(0, len(words), JOINED)]
+        for coded in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids = np.array(coded.ids, np.uint32)
+            ends = ids == self.line_end[0]
+            found.append(ids[~ends])
+            sizes.append(np.diff(np.concatenate([[-1], np.flatnonzero(ends), [len(ids)]])) - 1)
+        for coded in self.tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            found.append(np.array(coded.ids, np.uint32))
+            sizes.append([len(found[-1])])
+        self.known.update(zip(words + others, range(len(self.known), len(self.known) + len(pieces))))
+        self.ids = np.concatenate([self.ids, *found])
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate([*sizes, []]).astype(np.int64)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces, starts = pieces_at_blanks(texts) if self.by_piece else (texts, np.arange(len(texts) + 1))
+        pieces, owned = pieces_at_blanks(texts) if self.by_piece else (texts, np.arange(len(texts) + 1))
         coded = pieces.dictionary_encode()
         names = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
         new = [name for name in names if name not in self.known]
-        found = dict(zip(new, self.encoded(new)))
-        ids = [found[name] if name in found else self.known[name] for name in names]
-        self.known.update((name, value) for name, value in found.items() if len(name) <= KNOWN_CHARACTERS)
-
-        code = coded.indices.to_numpy(zero_copy_only=False)
-        size = np.array([len(i) for i in ids], np.int64)
-        ends = np.append(0, np.cumsum(size[code]))
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        place = np.repeat((np.cumsum(size) - size)[code] - ends[:-1], size[code]) + np.arange(ends[-1])
-        return flat[place], ends[starts[1:]]
+        self.remember(new)
+        place = np.array([self.known[name] for name in names], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+        first, size = self.starts[place], self.starts[place + 1] - self.starts[place]
+        ends = np.append(0, np.cumsum(size))
+        ids = self.ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+        if len(self.known) > KNOWN_PIECES or len(self.ids) > KNOWN_IDS:
+            self.forget(new)  # common pieces came early
+        return ids, ends[owned[1:]]
+
+
+@lru_cache(1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, which keeps what it has learnt."""
+    return Encoder(tokenizer_json)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.llm.encoder import Encoder
+from docweave.llm.encoder import shared_encoder
 from docweave.llm.tables import ready, scratch, stored
 
 BATCH_ROWS = 256  # sequences of a record batch; a reader without memory mapping loads one at a time
@@ -145,7 +145,7 @@ def write_token_files(
         batch = next(batches, None)
         if batch is None:
             return
-        encode = Encoder(tokenizer_json)
+        encode = shared_encoder(tokenizer_json)
         shard, count = TaskContext.get().partitionId(), 0
         system, path = opened(folder)
         system.create_dir(path, recursive=True)

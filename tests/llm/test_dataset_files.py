@@ -90,9 +90,10 @@ def test_token_files(spark, odd_documents, tmp_path, length, batch):
     assert sorted(os.listdir(folder)) == sorted(f.file for f in files.collect())
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_of_pieces(name):
+@pytest.mark.parametrize("name, known", [("byte_bpe_50k.json", 600_000), ("byte_bpe_50k.json", 700), ("word_bpe_49k.json", 9)])
+def test_ids_of_pieces(monkeypatch, name, known):
     """Made-up texts with all kinds of white space and signs beside blanks."""
+    monkeypatch.setattr(encoder, "KNOWN_PIECES", known)
     rnd = random.Random(8)
     signs = ["a", "Wort", "é", "ß", " ", " ", "  ", "\u00a0", "\u2003", "\x85", "\x1c", "\n", "\t", "'s", "'", "12", "€", "漢字", "<|endoftext|>", "-", "я", "x" * 40]
     texts = ["".join(rnd.choice(signs) for _ in range(rnd.randint(0, 60))) for _ in range(800)]
