@@ -101,7 +101,8 @@ def raw_cells(nodes: DataFrame) -> DataFrame:
     Columns ``doc_id, table_name, row_ord, cell_path, node_id, kind, value, json``.
     An object row's cells are its descendants reached through members only that
     are not themselves objects (nested objects flatten; empty ones vanish).  A
-    wrapped row has one cell, ``value``; a wrapped object is text.
+    wrapped row is an object with the single member ``value``: a wrapped object
+    gives the cells of its members below ``value``, anything else one cell.
     """
     g = generic_nodes(nodes)
     depth = _row_depth()
@@ -119,19 +120,21 @@ def raw_cells(nodes: DataFrame) -> DataFrame:
         "json",
     )
     rows = table_rows(nodes)
-    object_rows = rows.filter((F.col("lead_kind") == "object") & (F.col("kind") == "object")).select(
-        "doc_id", "row_id", "table_name", "row_ord"
+    is_wrapped = F.col("lead_kind") != "object"
+    object_rows = rows.filter(F.col("kind") == "object").select(
+        "doc_id", "row_id", "table_name", "row_ord",
+        F.when(is_wrapped, F.array(F.lit("value"))).otherwise(F.array().cast("array<string>")).alias("above"),
     )
     object_cells = candidates.join(object_rows, ["doc_id", "row_id"]).select(
-        "doc_id", "table_name", "row_ord", "cell_path", "node_id", "kind", "value", "json"
+        "doc_id", "table_name", "row_ord", F.concat("above", "cell_path").alias("cell_path"), "node_id", "kind", "value", "json"
     )
-    wrapped = rows.filter(F.col("lead_kind") != "object").select(
+    wrapped = rows.filter(is_wrapped & (F.col("kind") != "object")).select(
         "doc_id",
         "table_name",
         "row_ord",
         F.array(F.lit("value")).alias("cell_path"),
         F.col("row_id").alias("node_id"),
-        F.when(F.col("kind") == "object", F.lit("string")).otherwise(F.col("kind")).alias("kind"),
+        "kind",
         _value_text().alias("value"),
         "json",
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from docweave.plans import document_queries, source_queries, xml_queries
 from docweave.sources.xml_nodes import document_elements
-from docs import GARDEN_XML, JSON_LOG, write_folder
+from docs import JSON_LOG, VOYAGE_XML, write_folder
 
-GOOD = [(1, "log.json", JSON_LOG), (2, "garden.xml", GARDEN_XML)]
+GOOD = [(1, "log.json", JSON_LOG), (2, "voyage.xml", VOYAGE_XML)]
 BAD = [
     (11, "half.json", '{"a": "\\ud83d", "t": [{"k\\ud83d": 1}]}'),
     (12, "digits.json", '{"t": [{"n": ' + "7" * 5000 + "}]}"),

@@ -23,6 +23,7 @@ DOCS = [
     (8, "h/dup.json", '{"t": [{"a": 1, "b": 2, "a": 3.50}]}'),
     (9, "i/nan.json", '{"t": [{"v": NaN, "w": 1e2}]}'),
     (10, "j/null.json", None),
+    (11, "k/mixed.json", '["x", {"k": 3, "n": {"m": [1]}}, {}, [2, {"a": 1}], {"k": null}]'),
 ]
 
 
@@ -41,7 +42,7 @@ def test_split_tables(nodes):
     got = {(r["doc_id"], r["table_name"]): r["n_rows"] for r in json_tables.split_tables(nodes).collect()}
     assert got == {
         (1, "users"): 2, (2, "data"): 3, (3, "data"): 4, (4, "data"): 1, (5, "data"): 1, (6, "data"): 0,
-        (8, "t"): 1, (9, "t"): 1,
+        (8, "t"): 1, (9, "t"): 1, (11, "data"): 5,
     }
 
 
@@ -68,10 +69,16 @@ def test_flatten_names_and_values(nodes):
     assert got[(8, 0, "a")] == "3.5" and got[(8, 0, "b")] == "2"
     assert got[(9, 0, "v")] == "nan" and got[(9, 0, "w")] == "100.0"
     nested = {(r["doc_id"], r["column_name"]): r["json_text"] for r in json_tables.serialize_nested(cells).collect()}
-    assert nested == {(2, "tags"): '["x","y"]'}
+    assert {k: v for k, v in got.items() if k[0] in (3, 11)} == {
+        (3, 0, "value"): "1", (3, 1, "value"): "two", (3, 2, "value_k"): "3", (3, 3, "value"): None,
+        (11, 0, "value"): "x", (11, 1, "value_k"): "3", (11, 1, "value_n_m"): "[1]",
+        (11, 3, "value"): '[2,{"a":1}]', (11, 4, "value_k"): None,
+    }
+    assert nested == {(2, "tags"): '["x","y"]', (11, "value_n_m"): "[1]", (11, "value"): '[2,{"a":1}]'}
     types = {(r["doc_id"], r["column_name"]): r["col_type"] for r in json_tables.infer_types(cells).collect()}
     assert types[(1, "id")] == "BIGINT" and types[(1, "profile_age")] == "BIGINT" and types[(1, "name")] == "TEXT"
     assert types[(8, "a")] == "DOUBLE" and types[(4, "n_m")] == "BOOLEAN" and types[(3, "value")] == "TEXT"
+    assert types[(3, "value_k")] == "BIGINT" and types[(11, "value_k")] == "BIGINT"
 
 
 def _brute_force_tables(content):
