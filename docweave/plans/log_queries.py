@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import times
-from docweave.operators import flat, log_analysis
+from docweave.operators import flat, log_analysis, timelines
 from docweave.session import prepare, scratch_path
 from docweave.sinks import write_tables, written
 from docweave.sources.logdb import LogDatabase, read_log_folder
@@ -87,6 +87,24 @@ def activity_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def linked_events(db: LogDatabase) -> DataFrame:
+    """Each link whose ends are in the flat tables, with the event's activity and second."""
+    return log_analysis.linked_pairs(
+        flat.flat_events(db), flat.flat_event_object(db), flat.flat_objects(db), stored_links(db), ("activity", "timestamp_unix")
+    )
+
+
+def object_state_at_event(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribute values that each linked object had when the event happened."""
+    db = load_log(spark, folder)
+    return timelines.state_at_event(linked_events(db), flat.attr_history(db))
+
+
+def object_directly_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """How often one activity directly follows another on the same object, per object type, and after how long."""
+    return timelines.directly_follows(linked_events(load_log(spark, folder)))
+
+
 def approx_distinct_objects_per_activity(spark: SparkSession, folder: str) -> DataFrame:
     db = load_log(spark, folder)
     return log_analysis.approx_distinct_per_activity(
@@ -260,6 +278,29 @@ FROM eo JOIN ev ON eo.event_id = ev.event_id JOIN ob ON eo.obj_id = ob.obj_id
 GROUP BY 1, 2
 """
 
+_LINKED_EVENTS = f"""
+SELECT eo.event_id, eo.obj_id, ob.obj_type, ev.activity, ev.timestamp_unix
+FROM ({FLAT_EVENT_OBJECT_SQL}) eo JOIN ({FLAT_EVENTS_SQL}) ev ON eo.event_id = ev.event_id JOIN ({FLAT_OBJECTS_SQL}) ob ON eo.obj_id = ob.obj_id
+"""
+
+OBJECT_STATE_AT_EVENT_SQL = f"""
+WITH l AS MATERIALIZED ({_LINKED_EVENTS}), h AS MATERIALIZED ({FLAT_ATTR_HISTORY_SQL})
+SELECT l.event_id, l.obj_id, l.timestamp_unix AS event_unix,
+       {", ".join(f"arg_max(h.{a}, h.timestamp_unix) FILTER (WHERE h.{a} IS NOT NULL) AS {a}" for a in _OBJ_ATTRS)}
+FROM l LEFT JOIN h ON l.obj_id = h.obj_id AND h.timestamp_unix <= l.timestamp_unix
+GROUP BY 1, 2, 3
+"""
+
+OBJECT_DIRECTLY_FOLLOWS_SQL = f"""
+WITH p AS (
+  SELECT obj_type, obj_id, activity AS from_activity, lead(activity) OVER w AS to_activity,
+         lead(timestamp_unix) OVER w - timestamp_unix AS seconds
+  FROM ({_LINKED_EVENTS}) WINDOW w AS (PARTITION BY obj_id ORDER BY timestamp_unix, event_id)
+)
+SELECT obj_type, from_activity, to_activity, count(*) AS n_pairs, count(DISTINCT obj_id) AS n_objects, avg(seconds) AS mean_seconds
+FROM p WHERE to_activity IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 LINK_INTEGRITY_REPORT_SQL = """
 WITH ev AS (SELECT DISTINCT ocel_id FROM log_event WHERE ocel_id <> ''),
      ob AS (SELECT DISTINCT ocel_id FROM log_object WHERE ocel_id <> ''),
