@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
@@ -35,6 +36,8 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def typed(values: pa.Array, kind: str) -> pa.Array:
     if kind == "BINARY":
         return pa.array([None if v is None else bytes.fromhex(v) for v in values.to_pylist()], pa.binary())
+    if kind == "TIMESTAMP":
+        return pc.assume_timezone(values.cast(pa.timestamp("us")), "UTC")
     return values.cast(TYPES.get(kind, pa.string()))
 
 
