@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.tables import ready
 
-Q = 8  # characters (bytes) of a q-gram: one machine word
+Q = 8  # characters (bytes) of a q-gram at most: one machine word
 BLOCK_BYTES = 4_000_000  # benchmark text looked up in one pass, which bounds what is broadcast
 LEAK = "array<struct<item_id: long, edits: int>>"
 
@@ -29,6 +29,7 @@ PLAIN[:128] = [ord(c.lower()) if c.isalnum() else 32 for c in map(chr, range(128
 class Passages:
     """Benchmark passages and their q-grams in order."""
 
+    q: int
     ids: np.ndarray
     texts: list[bytes]
     budgets: np.ndarray
@@ -43,27 +44,37 @@ def plain(text: str) -> bytes:
     return PLAIN[np.frombuffer(text.encode(), np.uint8)].tobytes().strip()
 
 
-def words_of_eight(data: np.ndarray) -> np.ndarray:
+def budget(size: int, share: float) -> int:
+    """The edits that a passage of so many characters may have."""
+    return int(size * share)
+
+
+def gram_size(size: int, share: float) -> int:
+    """The longest q-gram of which a passage and any text within its budget share at least one."""
+    return min(Q, size // (budget(size, share) + 1))
+
+
+def grams_of(data: np.ndarray, q: int) -> np.ndarray:
     """The q-gram that starts at each byte."""
-    return np.ndarray((max(len(data) - Q + 1, 0),), "<u8", np.ascontiguousarray(data), strides=(1,)) if len(data) >= Q else np.zeros(0, "<u8")
+    words = np.ndarray((len(data),), "<u8", np.append(data, np.zeros(Q, np.uint8)), strides=(1,))
+    return words[: max(len(data) - q + 1, 0)] & np.uint64((1 << 8 * q) - 1)
 
 
 def slot(grams: np.ndarray, size: int) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - size.bit_length() + 1)
 
 
-def indexed(items: list[tuple[int, str]], share: float) -> Passages:
+def indexed(items: list[tuple[int, str]], share: float, q: int) -> Passages:
     texts = [plain(text) for _, text in items]
     size = np.array([len(t) for t in texts])
-    # Short passages get a smaller budget, so that one shared q-gram at least is needed.
-    budgets = np.minimum((size * share).astype(int), (size - Q) // Q)
-    grams = [words_of_eight(np.frombuffer(t, np.uint8)) for t in texts]
+    budgets = np.array([budget(n, share) for n in size.tolist()])
+    grams = [grams_of(np.frombuffer(t, np.uint8), q) for t in texts]
     found = np.concatenate([*grams, np.zeros(0, "<u8")])
     order = np.argsort(found, kind="stable")
     known = np.zeros(1 << max(16, int(32 * len(found)).bit_length()), bool)
     known[slot(found, len(known))] = True
     return Passages(
-        np.array([i for i, _ in items], np.int64), texts, budgets, size - Q + 1 - budgets * Q, found[order],
+        q, np.array([i for i, _ in items], np.int64), texts, budgets, size - q + 1 - budgets * q, found[order],
         np.repeat(np.arange(len(texts)), [len(g) for g in grams])[order],
         np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, int)])[order].astype(np.int64), known,
     )
@@ -98,13 +109,20 @@ def leaks(texts: pa.Array, passages: Passages) -> list[dict[int, int]]:
         return found
     body = PLAIN[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]]
     bounds = bounds - bounds[0]
-    grams = words_of_eight(body)
+    grams = grams_of(body, passages.q)
     at = np.flatnonzero(passages.filter[slot(grams, len(passages.filter))])
     low = np.searchsorted(passages.grams, grams[at])
     high = np.searchsorted(passages.grams, grams[at], side="right")
     many = high - low
     entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
     item, offset = passages.item[entry], np.repeat(at, many) - passages.place[entry]
+    # Passages of a single q-gram are in a text if it is; they may be common words.
+    single = np.array([len(t) for t in passages.texts])[item] == passages.q
+    row = np.searchsorted(bounds, offset[single], side="right") - 1
+    inside = offset[single] + passages.q <= bounds[row + 1]
+    for r, i in np.unique(np.stack([row[inside], item[single][inside]]), axis=1).T.tolist():
+        found[r][i] = 0
+    item, offset = item[~single], offset[~single]
     # Bands as wide as the budget; each is taken together with the next one.
     step = np.maximum(passages.budgets[item], 1)
     shift = len(body) + 1
@@ -113,18 +131,18 @@ def leaks(texts: pa.Array, passages: Passages) -> list[dict[int, int]]:
     following[:-1] = np.where(bands[1:] == bands[:-1] + 1, shared[1:], 0)
     item, band = bands // (2 * shift), bands % (2 * shift) - shift
     for i, b in zip(*(x[shared + following >= passages.needed[item]] for x in (item, band))):
-        passage, budget = passages.texts[i], int(passages.budgets[i])
-        step = max(budget, 1)
-        first, last = int(b) * step - budget, int(b + 2) * step + budget
+        passage, most = passages.texts[i], int(passages.budgets[i])
+        step = max(most, 1)
+        first, last = int(b) * step - most, int(b + 2) * step + most
         # The texts that the band touches; a passage lies in one of them.
         begin = max(int(np.searchsorted(bounds, first, side="right")) - 1, 0)
         for row in range(begin, min(int(np.searchsorted(bounds, last + len(passage))), len(texts))):
             start, end = int(bounds[row]), int(bounds[row + 1])
-            if end - start < len(passage) - budget or found[row].get(int(i)) == 0:
+            if end - start < len(passage) - most or found[row].get(int(i)) == 0:
                 continue
             region = body[max(start, first) : min(end, last + len(passage))]
             wrong = 0 if passage in region.tobytes() else edits(passage, body[start:end], first - start, last - start)
-            if wrong <= budget:
+            if wrong <= most:
                 found[row][int(i)] = min(wrong, found[row].get(int(i), wrong))
     return [{int(passages.ids[i]): e for i, e in f.items()} for f in found]
 
@@ -133,23 +151,25 @@ def leaked(spark: SparkSession, benchmark: DataFrame, share: float = 0.1) -> Col
     """The benchmark passages in the ``text`` of a row, as an array of ``item_id, edits``.
 
     A passage of ``benchmark`` (``item_id, text``) is found if some stretch of the text is
-    within ``share`` of its length in edits; letter case and signs don't count.  Passages of
-    fewer than ``Q`` characters, null ones and null texts match nothing.  The passages are
-    looked up in blocks of bounded size, each in the same pass over the documents.
+    within ``share`` of its length in edits; letter case and signs don't count.  Null passages,
+    those without letters or digits, and null texts match nothing.  Short passages are looked up
+    by shorter q-grams, so that all are found.  The passages are looked up in blocks of bounded
+    size, each in the same pass over the documents.
     """
-    blocks: list[list[tuple[int, str]]] = [[]]
-    size = 0
+    blocks: dict[int, list[list[tuple[int, str]]]] = {}
+    size: dict[int, int] = {}
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct().toLocalIterator():
-        if len(plain(text)) < Q:
+        q = gram_size(len(plain(text)), share)
+        if not plain(text):
             continue
-        if size > BLOCK_BYTES:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item_id, text))
-        size += len(text)
+        if q not in blocks or size[q] > BLOCK_BYTES:
+            blocks.setdefault(q, []).append([])
+            size[q] = 0
+        blocks[q][-1].append((item_id, text))
+        size[q] += len(text)
 
-    def finder(block: list[tuple[int, str]]) -> Column:
-        shared = spark.sparkContext.broadcast(indexed(block, share))
+    def finder(q: int, block: list[tuple[int, str]]) -> Column:
+        shared = spark.sparkContext.broadcast(indexed(block, share, q))
 
         @F.arrow_udf(LEAK)
         def found(texts: pa.Array) -> pa.Array:
@@ -158,7 +178,8 @@ def leaked(spark: SparkSession, benchmark: DataFrame, share: float = 0.1) -> Col
 
         return found("text")
 
-    return F.concat(*map(finder, blocks))
+    nothing = F.array().cast(LEAK)
+    return F.concat(nothing, *(finder(q, block) for q, found in sorted(blocks.items()) for block in found))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.1) -> DataFrame:

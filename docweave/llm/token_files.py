@@ -20,27 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.encoder import shared_encoder
 from docweave.llm.tables import ready, scratch, stored
+from docweave.typed_tables import file_system
 
 BATCH_ROWS = 256  # sequences of a record batch; a reader without memory mapping loads one at a time
 
 
-def opened(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder and the path there; local files are mapped into memory."""
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = "file://" + os.path.abspath(folder)
-    elif folder.startswith("file:/") and not folder.startswith("file://"):
-        folder = "file://" + folder[len("file:"):]
-    system, path = fs.FileSystem.from_uri(folder)
-    return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
-
-
 def id_type(tokenizer_json: str, end_id: int) -> np.dtype:
     """The narrowest type for all ids of a tokenizer."""
     parts = json.loads(tokenizer_json)
@@ -104,7 +94,7 @@ class Sequences:
     """Random access to the sequences of one file: ``ids, mask = Sequences(path)[i]``, as views of the file."""
 
     def __init__(self, path: str):
-        system, name = opened(path)
+        system, name = file_system(path)
         self.file = pa.ipc.open_file(system.open_input_file(name))
         batches = self.file.num_record_batches
         self.batch_rows = self.file.get_batch(0).num_rows  # as in all batches but the last
@@ -147,7 +137,7 @@ def write_token_files(
             return
         encode = shared_encoder(tokenizer_json)
         shard, count = TaskContext.get().partitionId(), 0
-        system, path = opened(folder)
+        system, path = file_system(folder)
         system.create_dir(path, recursive=True)
         name = f"tokens-{run}-{shard:06d}.arrow"
         part = f"{path}/_{name}.{TaskContext.get().taskAttemptId()}"
@@ -180,7 +170,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = opened(folder)
+        system, path = file_system(folder)
         for listed in batches:
             for name, start in zip(listed.column("file").to_pylist(), listed.column("start").to_pylist()):
                 checksum = size = 0  # of a document that goes on in the next batch

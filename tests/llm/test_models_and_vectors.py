@@ -113,8 +113,8 @@ def edit_distance_within(passage, text):
 def test_benchmark_passages(spark):
     rnd = random.Random(9)
     line = lambda n: " ".join("".join(rnd.choice("abcdeot") for _ in range(rnd.randint(1, 6))) for _ in range(n))
-    items = [(k, line(rnd.randint(8, 40))) for k in range(12)] + [(50, "short"), (51, None), (52, ""), (None, line(9)), (53, "Ten bytes!")]
-    docs = [(1, None), (2, ""), (3, "ten bytes"), (4, "TEN, BYTES ..."), (None, "x " + items[0][1])]
+    items = [(k, line(rnd.randint(8, 40))) for k in range(12)] + [(50, "short"), (51, None), (52, ""), (None, line(9)), (53, "Ten bytes!"), (54, "e"), (55, "?!"), (56, "to be"), (57, "abc do teo ab cot d"), (58, "eight ch")]
+    docs = [(1, None), (2, ""), (3, "ten bytes"), (4, "TEN, BYTES ..."), (5, "A short; eight-CH"), (6, "so to"), (7, "be abc do tea ab cot d"), (8, "t"), (9, "o be"), (None, "x " + items[0][1])]
     for k in range(90):
         text = list(items[k % 12][1])
         for _ in range(int(len(text) * rnd.choice([0, 0.03, 0.08, 0.2]))):
@@ -127,9 +127,9 @@ def test_benchmark_passages(spark):
     expected = {}
     for item_id, passage in items:
         passage = decontaminate.plain(passage or "")
-        if item_id is None or len(passage) < decontaminate.Q:
+        if item_id is None or not passage:
             continue
-        budget = min(int(len(passage) * 0.1), (len(passage) - decontaminate.Q) // decontaminate.Q)
+        budget = int(len(passage) * 0.1)
         for doc_id, text in docs:
             edits = edit_distance_within(passage, decontaminate.plain(text or ""))
             if edits <= budget:
