@@ -169,14 +169,15 @@ def _is_integer_number() -> Column:
     return (F.col("kind") == "number") & F.col("value").rlike(r"^-?[0-9]+$")
 
 
-def infer_types(cells: DataFrame) -> DataFrame:
-    """One type per (document, table, column) from all its non-NULL values."""
+def infer_types(cells: DataFrame, *more: Column) -> DataFrame:
+    """One type per (document, table, column) from all its non-NULL values, and ``more`` aggregates."""
     non_null = F.col("kind") != "null"
     agg = cells.groupBy("doc_id", "table_name", "column_name").agg(
         F.count_if(non_null).alias("n"),
         F.count_if(_is_integer_number()).alias("n_int"),
         F.count_if(F.col("kind") == "number").alias("n_num"),
         F.count_if(F.col("kind") == "boolean").alias("n_bool"),
+        *more,
     )
     col_type = (
         F.when(F.col("n") == 0, F.lit("TEXT"))
@@ -185,17 +186,13 @@ def infer_types(cells: DataFrame) -> DataFrame:
         .when(F.col("n_bool") == F.col("n"), F.lit("BOOLEAN"))
         .otherwise(F.lit("TEXT"))
     )
-    return agg.select("doc_id", "table_name", "column_name", col_type.alias("col_type"))
+    return agg.withColumn("col_type", col_type).drop("n", "n_int", "n_num", "n_bool")
 
 
 def catalog(nodes: DataFrame) -> DataFrame:
     """Per generic (document, table): row count and typed columns in first-seen order."""
-    cells = flatten(nodes)
-    types = infer_types(cells)
-    first_seen = cells.groupBy("doc_id", "table_name", "column_name").agg(
-        F.min(F.struct("row_ord", "node_id")).alias("_first")
-    )
-    cols = first_seen.join(types, ["doc_id", "table_name", "column_name"]).groupBy("doc_id", "table_name").agg(
+    types = infer_types(flatten(nodes), F.min(F.struct("row_ord", "node_id")).alias("_first"))
+    cols = types.groupBy("doc_id", "table_name").agg(
         F.array_sort(F.collect_list(F.struct("_first", "column_name", "col_type"))).alias("_cols")
     )
     columns = F.transform("_cols", lambda c: F.struct(c["column_name"].alias("name"), c["col_type"].alias("type")))

@@ -112,6 +112,11 @@ def objects(nodes: DataFrame) -> DataFrame:
 
 def links(nodes: DataFrame) -> DataFrame:
     """Qualified links from ``relobj`` / ``relationship`` children of each record's ``objects``."""
+    return ordered_links(nodes).drop("_ord", "link_pos")
+
+
+def ordered_links(nodes: DataFrame) -> DataFrame:
+    """The links with the place of their record (``_ord``) and their own within it (``link_pos``)."""
     parts = []
     for container, tag, kind in (("events", "event", "event_object"), ("objects", "object", "object_object")):
         r = _records(nodes, container, tag)
@@ -126,13 +131,14 @@ def links(nodes: DataFrame) -> DataFrame:
                 F.coalesce(_first_non_empty(e, ["qualifier", "relationship"]), F.lit("")).alias("qualifier"),
             ),
         )
-        exploded = r.select("doc_id", "ocel_id", F.explode(F.coalesce(link, F.array())).alias("l"))
+        exploded = r.select("doc_id", "ord", "ocel_id", F.posexplode(F.coalesce(link, F.array())).alias("link_pos", "l"))
         parts.append(
             exploded.filter(
                 F.col("ocel_id").isNotNull() & (F.col("ocel_id") != "") & F.col("l.target_id").isNotNull()
             ).select(
                 "doc_id", F.lit(kind).alias("link_kind"), F.col("ocel_id").alias("source_id"),
                 F.col("l.target_id").alias("target_id"), F.col("l.qualifier").alias("qualifier"),
+                F.col("ord").alias("_ord"), "link_pos",
             )
         )
     return parts[0].unionByName(parts[1])

@@ -111,21 +111,21 @@ def parent_keys(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def _column_child_paths(nodes: DataFrame, tables: DataFrame) -> DataFrame:
-    """Distinct element paths that are children of a table path but not tables themselves."""
+def _column_child_paths(nodes: DataFrame, tables: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Distinct element paths that are children of a chosen table's path but not tables themselves."""
     inner = generic(nodes).select("path").distinct().filter(F.size("path") >= 3).join(tables, "path", "left_anti")
-    parents = tables.select(F.col("path").alias("above"))
+    parents = chosen.select(F.col("path").alias("above"))
     return inner.withColumn("above", F.slice("path", 1, F.size("path") - 1)).join(parents, "above", "left_semi").select("path")
 
 
-def deep_text(nodes: DataFrame, tables: DataFrame) -> DataFrame:
-    """Space-joined trimmed text fragments of each column child's subtree.
+def deep_text(nodes: DataFrame, tables: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Space-joined trimmed text fragments of each column child's subtree, of all tables or of the chosen ones.
 
     Each element contributes its text, and its tail when it lies inside the
     column child's subtree; table rows nested inside still contribute.
     """
     g = generic(nodes)
-    col_paths = materialize(_column_child_paths(nodes, tables).withColumnRenamed("path", "prefix"))
+    col_paths = materialize(_column_child_paths(nodes, tables, tables if chosen is None else chosen).withColumnRenamed("path", "prefix"))
     # every (element, ancestor-or-self) pair whose ancestor is a column child
     with_anc = g.select(
         "doc_id", "node_id", "path", "text", "tail", "text_seq", "tail_seq",
@@ -150,13 +150,14 @@ def deep_text(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def cells(nodes: DataFrame, tables: DataFrame) -> DataFrame:
+def cells(nodes: DataFrame, tables: DataFrame, chosen: DataFrame | None = None, as_read: bool = False) -> DataFrame:
     """Cells of every table row: ``doc_id, table_name, _id, column_name, value, cpos``.
 
     ``cpos`` orders cells within an element: attributes, then ``value``, then
-    children, each in document order.
+    children, each in document order.  ``chosen``, some of the ``tables``, leaves the
+    others' rows out.  A name like that of a key column gets a number unless ``as_read``.
     """
-    rows = table_rows(nodes, tables)
+    rows = table_rows(nodes, tables if chosen is None else chosen)
     attr_cells = rows.select(
         "doc_id", "table_name", "node_id", F.posexplode("attrs").alias("i", "a")
     ).select(
@@ -168,7 +169,7 @@ def cells(nodes: DataFrame, tables: DataFrame) -> DataFrame:
         "doc_id", "table_name", "node_id", F.lit("value").alias("column_name"), trimmed.alias("value"),
         F.struct(F.lit(1).alias("g"), F.lit(0).alias("i")).alias("cpos"),
     )
-    texts = deep_text(nodes, tables).filter(F.col("deep_text") != "")
+    texts = deep_text(nodes, tables, chosen).filter(F.col("deep_text") != "")
     children = generic(nodes).select(
         "doc_id", F.col("node_id").cast("long").alias("_id"), F.col("parent_id").alias("node_id"), "tag", "pos"
     ).join(texts, ["doc_id", "_id"])
@@ -178,9 +179,9 @@ def cells(nodes: DataFrame, tables: DataFrame) -> DataFrame:
         F.struct(F.lit(2).alias("g"), F.col("pos").alias("i")).alias("cpos"),
     )
     all_cells = attr_cells.unionByName(value_cells).unionByName(child_cells)
-    # keys of the row keep their names: an attribute or child called like one gets a number
-    own_name = F.when(F.col("column_name").rlike("^_(id|parent_.*_id)$"), F.concat("column_name", F.lit("_2")))
-    all_cells = all_cells.withColumn("column_name", F.coalesce(own_name, "column_name"))
+    if not as_read:  # keys of the row keep their names: an attribute or child called like one gets a number
+        own_name = F.when(F.col("column_name").rlike("^_(id|parent_.*_id)$"), F.concat("column_name", F.lit("_2")))
+        all_cells = all_cells.withColumn("column_name", F.coalesce(own_name, "column_name"))
     merged = all_cells.groupBy("doc_id", "table_name", "node_id", "column_name").agg(
         F.array_sort(F.collect_list(F.struct("cpos", "value"))).alias("_v")
     )
@@ -224,7 +225,7 @@ def schema(nodes: DataFrame, tables: DataFrame, cell_frame: DataFrame | None = N
 
 def catalog(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Per (document, table): row count and the table's columns that occur in the document."""
-    c = cells(nodes, tables)
+    c = materialize(cells(nodes, tables).drop("value"))
     sch = schema(nodes, tables, c)
     rows = table_rows(nodes, tables)
     counts = rows.groupBy("doc_id", "table_name").agg(F.count(F.lit(1)).alias("row_count"))

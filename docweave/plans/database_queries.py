@@ -58,7 +58,7 @@ def convert_database_uploads(spark: SparkSession, folder: str, target: str | Non
     rows = found.filter("row_no IS NOT NULL").select("source", "table_name", "row_no", "cells").join(described, ["source", "table_name"])
     rows = materialize(rows.select("source", "table_name", "row_no", F.map_from_arrays("names", "cells").alias("cells")))
     nothing = F.lit(None).cast("map<string,string>").alias("cells")
-    copies = rows.select("table_name", "source", "cells").unionByName(tables.select("table_name", "source", nothing))
+    copies = rows.select("table_name", "source", F.col("row_no").alias("row"), "cells").unionByName(tables.select("table_name", "source"), allowMissingColumns=True)
     copied = materialize(write_typed_tables(copies, raw_columns(tables), f"{target}/raw"))
 
     logs = flat_sources.log_sources(tables.select("source", "table_name"))

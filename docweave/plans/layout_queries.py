@@ -26,9 +26,10 @@ def relational_wide_tables(spark: SparkSession, folder: str, target: str | None
     rows = materialize(wide_tables.wide_rows(logs.events, logs.objects, tables))
     source = F.col("doc_id").cast("string").alias("source")
     fixed = F.when(F.startswith("table_name", F.lit("object_")), 3).otherwise(2)
-    stored = rows.withColumn("_fixed", fixed).select("table_name", source, wide_tables.stored_cells().alias("cells"))
-    every = tables.select("table_name", source, F.lit(None).cast("map<string,string>").alias("cells"))
-    materialize(write_typed_tables(stored.unionByName(every), wide_tables.stored_columns(tables), target))
+    place = F.array("ord", "entry").alias("row")
+    stored = rows.withColumn("_fixed", fixed).select("table_name", source, place, wide_tables.stored_cells().alias("cells"))
+    every = tables.select("table_name", source)
+    materialize(write_typed_tables(stored.unionByName(every, allowMissingColumns=True), wide_tables.stored_columns(tables), target))
     return rows
 
 

@@ -57,7 +57,7 @@ def xml_deep_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def xml_rows(spark: SparkSession, folder: str) -> DataFrame:
     nodes = element_nodes(spark, folder)
-    return xml_tables.cells(nodes, xml_tables.table_set(nodes)).drop("cpos")
+    return xml_tables.cells(nodes, xml_tables.table_set(nodes), as_read=True).drop("cpos")
 
 
 def xml_schema(spark: SparkSession, folder: str) -> DataFrame:

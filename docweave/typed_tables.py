@@ -8,6 +8,7 @@ writes a Parquet file for every table it holds rows of, with that table's typed
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.operators.names import folder_name
+from docweave.operators.json_tables import widen
+from docweave.operators.names import folder_name, numbered
 
 # Column types and how their text form is read back.
 TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "BOOLEAN": pa.bool_(), "BINARY": pa.binary(), "TIMESTAMP": pa.timestamp("us", "UTC")}
-WRITTEN = "table_name string, source string, n_rows bigint, n_values map<string, bigint>"
+PART = pa.schema([("table_name", pa.string()), ("source", pa.string()), ("key", pa.string()), ("n", pa.int64()), ("n_rows", pa.int64()), ("n_bytes", pa.int64())])
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -44,11 +46,11 @@ def typed(values: pa.Array, kind: str) -> pa.Array:
 class TableFile:
     """The file of one table that a task writes; it gets its final name when it is complete."""
 
-    def __init__(self, target: str, table: str, schema: list[dict]):
+    def __init__(self, target: str, folder: str, schema: list[dict]):
         self.columns = [(c["key"], c["name"], c["type"]) for c in schema]
         self.schema = pa.schema([pa.field(name, TYPES.get(kind, pa.string())) for _, name, kind in self.columns])
         self.system, root = file_system(target)
-        path = f"{root}/{folder_name(table)}"
+        path = f"{root}/{folder}"
         self.system.create_dir(path, recursive=True)
         context = TaskContext.get()
         self.final = f"{path}/part-{context.partitionId():05d}.parquet"
@@ -62,51 +64,83 @@ class TableFile:
         self.writer.write_table(pa.Table.from_arrays(arrays, schema=self.schema))
         return {key: len(array) - array.null_count for (key, _, _), array in zip(self.columns, arrays)}
 
-    def close(self) -> None:
+    def close(self) -> int:
+        """Finish the file and return its size."""
         self.writer.close()
         self.system.move(self.part, self.final)
+        return self.system.get_file_info(self.final).size
 
 
-def write_typed_tables(rows: DataFrame, columns: DataFrame, target: str) -> DataFrame:
-    """Write each table of ``rows`` to ``<target>/<table>`` and report it, by source, as ``WRITTEN``.
+def described_columns(found: DataFrame, reserved: list[str] | None = None) -> DataFrame:
+    """The ``columns`` of ``write_typed_tables`` from ``table_name, position, key, name, type`` with repeats.
+
+    Types are widened where sources differ; names that differ only in case, or equal a ``reserved`` one, get a number.
+    """
+    kinds = F.transform(F.collect_set("type"), lambda t: F.when(t == "VARCHAR", "TEXT").otherwise(t))
+    merged = found.groupBy("table_name", "key").agg(F.min("position").alias("position"), F.min("name").alias("given"), widen(kinds).alias("type"))
+    taken = merged.select("table_name").distinct().select(
+        "table_name", F.explode(F.array(*map(F.lit, reserved or [])).cast("array<string>")).alias("key"),
+        F.lit(-1).alias("position"), F.col("key").alias("given"), F.lit("TEXT").alias("type"),
+    )
+    named = numbered(merged.unionByName(taken), ["table_name"], F.col("given"), ["position", "key"], "name")
+    return named.filter("position >= 0").drop("given")
+
+
+def write_typed_tables(rows: DataFrame, columns: DataFrame, target: str, by: str | None = None) -> DataFrame:
+    """Write each table of ``rows`` to ``<target>/<table>``; report ``table_name, source, n_rows, n_bytes, n_values``.
 
     ``rows`` has ``table_name, source, cells``: a map of column keys to texts.  Null ``cells`` add no
-    row, but make sure that a table without rows is written, and reported, too.  ``columns`` has
+    row, but make sure that a table without rows is written, and reported, too.  A column ``row``, if
+    given, puts a table's rows in order and lets several tasks share a large table.  ``columns`` has
     ``table_name, key, name, type, position``, with names that differ by more than case within a
     table.  ``target`` is a new folder that all executors can write to.  The result is computed
     once for each use, so store it.
+
+    With ``by``, each source has its own folder ``<by>=<source>`` in each of its tables, and the same
+    rows give the same files; a column ``block`` then spreads a large source over tasks.  Without it,
+    sources share files, and ``n_bytes`` is right for a table, not for each source.
     """
     schema = columns.groupBy("table_name").agg(F.array_sort(F.collect_list(F.struct("position", "name", "key", "type"))).alias("schema"))
     values = F.when(F.col("cells").isNotNull(), F.transform("schema", lambda c: F.try_element_at("cells", c["key"])))
-    wide = rows.join(schema, "table_name", "left").select("table_name", "source", "schema", values.alias("values"))
-    in_order = wide.repartitionByRange("table_name", "source").sortWithinPartitions("table_name", "source")
+    order = ["table_name", "source", *(["row"] if "row" in rows.columns else [])]
+    wide = rows.join(schema, "table_name", "left").withColumn("values", values)
+    if by:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = wide.repartition(tasks, "table_name", "source", *(["block"] if "block" in rows.columns else []))
+    else:
+        spread = wide.repartitionByRange(*order)
+    in_order = spread.sortWithinPartitions(*order).select("table_name", "source", "schema", "values")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, table, counts = None, None, {}
+        file, current, last, report = None, None, None, {}
+
+        def finish() -> None:
+            if file:
+                report[last]["n_bytes"] += file.close()
+
         for batch in batches:
             keys = list(zip(batch.column("table_name").to_pylist(), batch.column("source").to_pylist()))
             starts = [k for k in range(len(keys)) if k == 0 or keys[k] != keys[k - 1]]
             for start, end in zip(starts, [*starts[1:], len(keys)]):
-                part = batch.slice(start, end - start)
-                if keys[start][0] != table:
-                    if file:
-                        file.close()
-                    table = keys[start][0]
-                    file = TableFile(target, table, part.column("schema")[0].as_py() or [])
+                part, (table, source) = batch.slice(start, end - start), keys[start]
+                folder = f"{folder_name(table)}/{by}={folder_name(source)}" if by else folder_name(table)
+                if folder != current:
+                    finish()
+                    file, current = TableFile(target, folder, part.column("schema")[0].as_py() or []), folder
+                last = keys[start]
+                counts = report.setdefault(last, {"n_rows": 0, "n_bytes": 0, "filled": Counter()})
                 given = part.column("values").drop_null()
-                rows_before, filled = counts.get(keys[start], (0, {}))
+                counts["n_rows"] += len(given)
                 if len(given):
-                    filled = {key: n + filled.get(key, 0) for key, n in file.write(given).items()}
-                counts[keys[start]] = rows_before + len(given), filled
-        if file:
-            file.close()
-        yield pa.RecordBatch.from_pylist(
-            [{"table_name": t, "source": s, "n_rows": n, "n_values": list(filled.items())} for (t, s), (n, filled) in counts.items()],
-            schema=pa.schema([("table_name", pa.string()), ("source", pa.string()), ("n_rows", pa.int64()), ("n_values", pa.map_(pa.string(), pa.int64()))]),
-        )
-
-    written = in_order.mapInArrow(write, WRITTEN)
-    entries = written.select("table_name", "source", "n_rows", F.explode_outer("n_values").alias("key", "n"))
-    per_key = entries.groupBy("table_name", "source", "key").agg(F.sum("n").alias("n"), F.sum("n_rows").alias("n_rows"))
+                    counts["filled"].update(file.write(given))
+        finish()
+        lines = []
+        for (table, source), counts in report.items():
+            lines.append((table, source, None, 0, counts["n_rows"], counts["n_bytes"]))
+            lines += [(table, source, key, n, 0, 0) for key, n in counts["filled"].items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(PART.names, line)) for line in lines], schema=PART)
+
+    written = in_order.mapInArrow(write, "table_name string, source string, key string, n bigint, n_rows bigint, n_bytes bigint")
+    per_key = written.groupBy("table_name", "source", "key").agg(*[F.sum(c).alias(c) for c in ("n", "n_rows", "n_bytes")])
     filled = F.map_from_entries(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "n"))))
-    return per_key.groupBy("table_name", "source").agg(F.max("n_rows").alias("n_rows"), filled.alias("n_values"))
+    return per_key.groupBy("table_name", "source").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"), filled.alias("n_values"))
