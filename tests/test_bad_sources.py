@@ -3,6 +3,7 @@
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from docweave.plans import document_queries, source_queries, xml_queries
@@ -65,3 +66,8 @@ def test_time_followed_by_a_line_end_is_unusable(spark):
 
     df = spark.createDataFrame([("2026-01-01",), ("2026-01-01\n",), ("2026-01-01 10:00:00Z\n",)], "t string")
     assert [r[0] for r in df.select(times.event_epoch("t")).collect()] == [1767225600, None, None]
+
+
+def test_a_run_without_any_table_fails(spark, tmp_path):
+    with pytest.raises(ValueError):
+        source_queries.conversion_report(spark, write_folder(spark, tmp_path, [(1, "a.json", "{"), (2, "b.txt", "x")]))
