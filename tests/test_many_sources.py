@@ -4,9 +4,18 @@ import json
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from docweave.sources import json_nodes, xml_nodes
 
+from docs import uploads
+
+
+def test_documents_of_one_file_are_parsed_by_several_tasks(spark):
+    for parse, content in ((json_nodes.json_nodes, '{"a": 1}'), (xml_nodes.xml_nodes, "<a><b/></a>")):
+        docs = uploads(spark, [(i, f"{i}.txt", content) for i in range(64)]).coalesce(1)
+        assert parse(docs).select(F.spark_partition_id()).distinct().count() > 1
+
 
 @pytest.mark.parametrize("read, content, n", [
     (json_nodes._nodes_batches, json.dumps({"rows": [{"a": i} for i in range(20_000)]}), 40_002),
