@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from docweave.plans import conversion
 from docweave.sources import json_nodes, xml_nodes
 
-from docs import uploads
+from docs import uploads, write_folder
 
 
 def test_documents_of_one_file_are_parsed_by_several_tasks(spark):
@@ -24,3 +25,14 @@ def test_documents_of_one_file_are_parsed_by_several_tasks(spark):
 def test_a_large_document_is_given_in_parts(read, content, n):
     sizes = [b.num_rows for b in read(iter([pa.record_batch({"doc_id": [1], "content": [content]})]))]
     assert sum(sizes) == n and max(sizes) < 10_000
+
+
+def test_each_upload_has_one_file_and_a_rerun_replaces_it(spark, tmp_path):
+    rows = json.dumps([{"a": i} for i in range(50)])
+    folder = write_folder(spark, tmp_path / "in", [(1, "x/smør 100%.json", rows), (2, "y/Smør 100%.json", rows), (3, "c.xml", "<r><a>1</a><a>2</a></r>")])
+    target = tmp_path / "out"
+    for _ in range(2):
+        names = {r.output_name for r in conversion.write_per_source(spark, folder, str(target)).collect()}
+        assert len(list(target.glob("output_name=*/*.parquet"))) == len(names) == 3
+        written = spark.read.parquet(str(target)).groupBy("output_name").count()
+        assert {r["output_name"]: r["count"] for r in written.collect()} == {"smør 100%": 50, "Smør 100%_2": 50, "c": 2}
