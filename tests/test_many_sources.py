@@ -3,11 +3,13 @@
 import json
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from docweave.plans import conversion
 from docweave.sources import json_nodes, xml_nodes
+from docweave.typed_tables import write_sources, write_typed_tables
 
 from docs import uploads, write_folder
 
@@ -36,3 +38,19 @@ def test_each_upload_has_one_file_and_a_rerun_replaces_it(spark, tmp_path):
         assert len(list(target.glob("output_name=*/*.parquet"))) == len(names) == 3
         written = spark.read.parquet(str(target)).groupBy("output_name").count()
         assert {r["output_name"]: r["count"] for r in written.collect()} == {"smør 100%": 50, "Smør 100%_2": 50, "c": 2}
+
+
+def test_sources_keep_column_names_with_dots_and_backquotes(spark, tmp_path):
+    rows = spark.createDataFrame([("x", 1), ("y", 2), ("y", 3)], "output_name string, n int").toDF("output_name", "a`.`b")
+    assert write_sources(rows, str(tmp_path), "output_name") == 3
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path)).collect())) == [(1, "x"), (2, "y"), (3, "y")]
+
+
+def test_sources_of_one_table_are_written_together(spark, tmp_path):
+    rows = spark.range(300).select(
+        F.lit("t").alias("table_name"), F.col("id").cast("string").alias("source"), F.create_map(F.lit("k"), F.when(F.col("id") > 0, "1")).alias("cells"))
+    columns = spark.createDataFrame([("t", "k", "k", "BIGINT", 1)], "table_name string, key string, name string, type string, position int")
+    report = write_typed_tables(rows.coalesce(1), columns, str(tmp_path / "out")).collect()
+    assert {(r.source, r.n_rows, r.n_values["k"]) for r in report} == {(str(i), 1, int(i > 0)) for i in range(300)}
+    files = list((tmp_path / "out/t").glob("*.parquet"))
+    assert sum(pq.ParquetFile(f).num_row_groups for f in files) < 50
