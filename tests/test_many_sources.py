@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from docweave.operators import ocel_json
 from docweave.plans import conversion
 from docweave.sources import json_nodes, xml_nodes
 from docweave.typed_tables import write_sources, write_typed_tables
@@ -54,3 +55,11 @@ def test_sources_of_one_table_are_written_together(spark, tmp_path):
     assert {(r.source, r.n_rows, r.n_values["k"]) for r in report} == {(str(i), 1, int(i > 0)) for i in range(300)}
     files = list((tmp_path / "out/t").glob("*.parquet"))
     assert sum(pq.ParquetFile(f).num_row_groups for f in files) < 50
+
+
+def test_records_are_gathered_without_their_own_text(spark):
+    log = {"objects": [], "events": [{"id": "e", "type": "t", "attributes": [{"name": "a", "value": {"b": 1}}]}]}
+    nodes = json_nodes.json_nodes(uploads(spark, [(1, "log.json", json.dumps(log))]))
+    gathered = ocel_json._grouped(nodes, "events").first()["ns"]
+    assert [n["json"] for n in gathered if n["json"] is not None] == ['{"b":1}']
+    assert ocel_json.events(nodes).first()["attrs"][0]["value"] == '{"b":1}'
