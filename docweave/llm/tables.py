@@ -26,8 +26,9 @@ BATCH_BYTES = "8m"
 
 def ready(spark: SparkSession, batch: str = BATCH_BYTES) -> SparkSession:
     """Apply the session settings that the corpus operators depend on."""
+    prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", batch)
-    return prepare(spark)
+    return spark
 
 
 def scratch(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docweave.operators import ocel_json
 from docweave.plans import conversion
+from docweave.session import prepare
 from docweave.sources import json_nodes, xml_nodes
 from docweave.typed_tables import write_sources, write_typed_tables
 
@@ -21,6 +22,16 @@ def test_documents_of_one_file_are_parsed_by_several_tasks(spark):
         assert parse(docs).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_python_workers_get_large_documents_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    docs = prepare(spark).range(64).repartition(1).select(F.repeat(F.lit("x"), 1_000_000).alias("content"))
+    found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 64_000_000 and max(found) < 10_000_000
+
+
 @pytest.mark.parametrize("read, content, n", [
     (json_nodes._nodes_batches, json.dumps({"rows": [{"a": i} for i in range(20_000)]}), 40_002),
     (xml_nodes._element_batches, "<r>" + "<a><b/></a>" * 20_000 + "</r>", 40_001),
