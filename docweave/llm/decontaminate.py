@@ -7,10 +7,12 @@ aligned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from docweave.llm.tables import ready
 
 Q = 8  # characters (bytes) of a q-gram at most: one machine word
 BLOCK_BYTES = 4_000_000  # benchmark text looked up in one pass, which bounds what is broadcast
+PART_BYTES = 1_000_000  # text searched at once; its q-grams take some thirty times as much
 LEAK = "array<struct<item_id: long, edits: int>>"
 
 # A-Z become lower case; ASCII signs and white space become blanks.
@@ -147,6 +150,14 @@ def leaks(texts: pa.Array, passages: Passages) -> list[dict[int, int]]:
     return [{int(passages.ids[i]): e for i, e in f.items()} for f in found]
 
 
+def parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, about ``PART_BYTES`` at a time; a larger text comes whole."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // PART_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def leaked(spark: SparkSession, benchmark: DataFrame, share: float = 0.1) -> Column:
     """The benchmark passages in the ``text`` of a row, as an array of ``item_id, edits``.
 
@@ -173,7 +184,7 @@ def leaked(spark: SparkSession, benchmark: DataFrame, share: float = 0.1) -> Col
 
         @F.arrow_udf(LEAK)
         def found(texts: pa.Array) -> pa.Array:
-            rows = [[{"item_id": i, "edits": e} for i, e in sorted(row.items())] for row in leaks(texts, shared.value)]
+            rows = [[{"item_id": i, "edits": e} for i, e in sorted(row.items())] for part in parts(texts) for row in leaks(part, shared.value)]
             return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
 
         return found("text")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from docweave.llm import components, decontaminate, quality, toxicity, vectors
@@ -136,3 +137,11 @@ def test_benchmark_passages(spark):
                 expected[(doc_id, item_id)] = edits
     assert found == expected and 40 < len(found) and max(found.values()) > 3
     assert decontaminate.contaminated_documents(documents, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_search_takes_little_text_at_a_time():
+    texts = pa.array(["a" * 400_000, None, "", "b" * 3_000_000, *["c" * 300_000] * 9])
+    found = list(decontaminate.parts(texts))
+    assert pa.concat_arrays(found).equals(texts) and len(found) > 3
+    assert all(sum(len(t or "") for t in part.to_pylist()[:-1]) < decontaminate.PART_BYTES for part in found)
+    assert list(decontaminate.parts(texts.slice(0, 0))) == []
