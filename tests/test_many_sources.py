@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docweave.operators import ocel_json
 from docweave.plans import conversion
-from docweave.session import prepare
+from docweave.session import materialize, prepare
 from docweave.sources import json_nodes, xml_nodes
 from docweave.typed_tables import write_sources, write_typed_tables
 
@@ -74,3 +74,11 @@ def test_records_are_gathered_without_their_own_text(spark):
     gathered = ocel_json._grouped(nodes, "events").first()["ns"]
     assert [n["json"] for n in gathered if n["json"] is not None] == ['{"b":1}']
     assert ocel_json.events(nodes).first()["attrs"][0]["value"] == '{"b":1}'
+
+
+def test_records_are_read_without_a_shuffle(spark):
+    log = {"objects": [{"id": "o", "type": "t"}], "events": [{"id": "e", "type": "t", "relationships": [{"objectId": "o"}]}]}
+    nodes = materialize(json_nodes.json_nodes(uploads(spark, [(1, "log.json", json.dumps(log))])))
+    assert nodes.filter("depth > 2").isEmpty()
+    for found in (ocel_json.events(nodes), ocel_json.links(nodes)):
+        assert found.count() == 1 and "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
