@@ -82,3 +82,13 @@ def test_records_are_read_without_a_shuffle(spark):
     assert nodes.filter("depth > 2").isEmpty()
     for found in (ocel_json.events(nodes), ocel_json.links(nodes)):
         assert found.count() == 1 and "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_conversion_writes_few_files_for_many_sources(spark, tmp_path):
+    # made-up uploads that all have the same table
+    docs = [(k, f"in/{k}.json", f'{{"t": [{{"x": {k}}}]}}') for k in range(1, 41)]
+    conversion.convert_all(spark, write_folder(spark, tmp_path / "in", docs), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out/tables/t").rglob("*.parquet"))) <= conversion.SOURCE_GROUPS
+    assert len(list((tmp_path / "out/sources").rglob("*.parquet"))) == 40
+    table = spark.read.parquet(str(tmp_path / "out/tables/t"))
+    assert {(r.doc_id, r.output_name, r.x) for r in table.collect()} == {(k, str(k), k) for k in range(1, 41)}
