@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from docweave.operators import ocel_json
-from docweave.plans import conversion
+from docweave.plans import conversion, document_queries
 from docweave.session import materialize, prepare
 from docweave.sources import json_nodes, xml_nodes
 from docweave.typed_tables import write_sources, write_typed_tables
 
-from docs import uploads, write_folder
+from docs import JSON_LOG, XML_LOG, uploads, write_folder
 
 
 def test_documents_of_one_file_are_parsed_by_several_tasks(spark):
@@ -92,3 +92,11 @@ def test_conversion_writes_few_files_for_many_sources(spark, tmp_path):
     assert len(list((tmp_path / "out/sources").rglob("*.parquet"))) == 40
     table = spark.read.parquet(str(tmp_path / "out/tables/t"))
     assert {(r.doc_id, r.output_name, r.x) for r in table.collect()} == {(k, str(k), k) for k in range(1, 41)}
+
+
+def test_a_job_writes_only_the_log_frames_that_it_reads(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(document_queries, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    folder = write_folder(spark, tmp_path, [(1, "log.json", JSON_LOG), (2, "log.xml", XML_LOG)])
+    assert document_queries.ocel_attr_discover(spark, folder).count() == 8
+    assert written and not any("target_id" in columns for columns in written)
