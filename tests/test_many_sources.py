@@ -100,3 +100,18 @@ def test_a_job_writes_only_the_log_frames_that_it_reads(spark, tmp_path, monkeyp
     folder = write_folder(spark, tmp_path, [(1, "log.json", JSON_LOG), (2, "log.xml", XML_LOG)])
     assert document_queries.ocel_attr_discover(spark, folder).count() == 8
     assert written and not any("target_id" in columns for columns in written)
+
+
+def test_rows_of_shared_tables_are_built_once(spark, tmp_path):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("'t' AS table_name", "string(id) AS source", "map('a', string(id)) AS cells")
+    columns = spark.createDataFrame([("t", "a", "a", "BIGINT", 1)], "table_name string, key string, name string, type string, position int")
+    write_typed_tables(rows.mapInArrow(count, rows.schema), columns, str(tmp_path / "out")).collect()
+    assert sorted(r["a"] for r in spark.read.parquet(str(tmp_path / "out/t")).collect()) == list(range(100))
+    assert built.value == 100
